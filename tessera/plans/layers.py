@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import drop_columns, duration_flag, replace_hyphens, upper_name
+from tessera.functions.columns import (drop_columns, duration_flag, fill_numeric_nulls,
+                                      is_valid_email, release_year, replace_hyphens,
+                                      upper_name)
 from tessera.operators import changes, dedup, quality
 from tessera.sources import tables
 
@@ -171,3 +173,72 @@ class Gold:
 def with_columns_like(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """Select ``names`` in order (helper for fixed output layouts)."""
     return df.select(*[F.col(n) for n in names])
+
+
+# ------------------------------------------------------- jobs over a folder
+
+def upper_user_names(spark: SparkSession, folder: str) -> DataFrame:
+    users = tables.read_table(spark, folder, tables.USERS)
+    return users.select("user_id", upper_name("user_name").alias("user_name"))
+
+
+def clean_track_names(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables.read_table(spark, folder, tables.TRACKS)
+    return t.select("track_id", "updated_at", replace_hyphens("track_name").alias("track_name"))
+
+
+def duration_flags(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables.read_table(spark, folder, tables.TRACKS)
+    return t.select("track_id", "duration_sec", duration_flag("duration_sec").alias("durationFlag"))
+
+
+def validate_emails(spark: SparkSession, folder: str) -> DataFrame:
+    u = tables.read_table(spark, folder, tables.USERS)
+    return u.select("user_id", "email", is_valid_email("email").alias("is_valid_email"))
+
+
+def release_years(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables.read_table(spark, folder, tables.TRACKS)
+    return t.select("track_id", "release_date", release_year("release_date").alias("release_year"))
+
+
+def fill_track_numeric_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return fill_numeric_nulls(tables.read_table(spark, folder, tables.TRACKS))
+
+
+def drop_track_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed tracks without the rescued-data and explicit columns (absent names ignored)."""
+    return drop_columns(tables.read_table(spark, folder, tables.TRACKS), [RESCUED, "explicit"])
+
+
+def rule_filter_users(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.expect_all_or_drop(tables.read_table(spark, folder, tables.USERS), USER_RULES)
+
+
+def rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass / fail counts of each key rule over all landed user and artist rows."""
+    users = quality.rule_metrics(tables.read_table(spark, folder, tables.USERS), USER_RULES,
+                                 tables.USERS)
+    artists = quality.rule_metrics(tables.read_table(spark, folder, tables.ARTISTS),
+                                   ARTIST_RULES, tables.ARTISTS)
+    return users.unionByName(artists)
+
+
+def gold_dim_user_history(spark: SparkSession, folder: str) -> DataFrame:
+    return Gold(spark, folder).users
+
+
+def gold_dim_artist_history(spark: SparkSession, folder: str) -> DataFrame:
+    return Gold(spark, folder).artists
+
+
+def gold_dim_track_history(spark: SparkSession, folder: str) -> DataFrame:
+    return Gold(spark, folder).tracks
+
+
+def gold_dim_date_history(spark: SparkSession, folder: str) -> DataFrame:
+    return Gold(spark, folder).dates
+
+
+def gold_fact_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return Gold(spark, folder).streams
