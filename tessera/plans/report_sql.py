@@ -156,6 +156,12 @@ FROM gold_track t
 WHERE t.end_date IS NULL
   AND t.artist_id IN (SELECT artist_id FROM gold_artist WHERE end_date IS NULL AND genre = 'Pop')"""
 
+POP_DURATION_GROUPED = _with(GOLD_TRACK_CTE, GOLD_ARTIST_CTE) + """
+SELECT a.genre, count(*) AS track_count, avg(t.duration_sec) AS avg_duration_sec
+FROM gold_track t JOIN gold_artist a ON t.artist_id = a.artist_id AND a.end_date IS NULL
+WHERE t.end_date IS NULL AND a.genre = 'Pop'
+GROUP BY a.genre"""
+
 STREAMS_PER_TRACK = _with(GOLD_FACT_CTE) + """
 SELECT track_id, count(stream_id) AS total_streams FROM gold_fact GROUP BY track_id"""
 

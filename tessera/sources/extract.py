@@ -82,6 +82,20 @@ def effective_mark(stored: str | None, from_date: str) -> str | None:
     return from_date if from_date else stored
 
 
+def conform(df: DataFrame, target: T.StructType) -> DataFrame:
+    """Cast landed rows to a sink schema: columns in the target's order and types,
+    missing ones as typed NULL. Booleans stay booleans; values that do not fit the
+    target type become NULL instead of failing the load."""
+    present = set(df.columns)
+    cols = []
+    for f in target.fields:
+        if f.name in present:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def land(changes: DataFrame, run_path: str) -> None:
     changes.write.mode("errorifexists").option("compression", "snappy").parquet(run_path)
 

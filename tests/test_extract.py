@@ -56,3 +56,14 @@ def test_timestamp_marks_keep_microseconds_and_filter_is_pushed(spark, scratch):
     marks.put("s", "2025-01-01 00:00:00")
     extract.load_table(spark, src, extract.LoadSpec("s", "ts"), marks, f"{scratch}/bronze")
     assert marks.get("s") == "2025-01-01 00:00:00.000001"
+
+
+def test_conform_casts_to_sink_schema(spark):
+    from pyspark.sql import types as T
+    df = spark.createDataFrame([("7", True, "x")], "a string, b boolean, c string")
+    target = T.StructType([T.StructField("b", T.BooleanType()), T.StructField("a", T.IntegerType()),
+                           T.StructField("d", T.DateType())])
+    row = extract.conform(df, target).first()
+    assert tuple(row) == (True, 7, None)
+    bad = spark.createDataFrame([("x",)], "a string")
+    assert extract.conform(bad, target).first().a is None
