@@ -405,3 +405,21 @@ SELECT track_id, track_name, artist_id, duration_sec, release_date, updated_at,
        CASE WHEN explicit IS NULL THEN NULL
             WHEN explicit THEN '{"explicit":true}' ELSE '{"explicit":false}' END AS _rescued_data
 FROM dim_tracks"""
+
+# ------------------------------------------------------------------ audits
+
+_CHANGE_COLUMNS = [("dim_users", "updated_at"), ("dim_artists", "updated_at"),
+                   ("dim_tracks", "updated_at"), ("fact_streams", "stream_timestamp")]
+
+RUNS_PER_TABLE = " UNION ALL ".join(f"""
+SELECT '{t}' AS source_table, landed_at, count(*) AS rows, min({c}) AS min_change,
+       max({c}) AS max_change
+FROM {t} GROUP BY landed_at""" for t, c in _CHANGE_COLUMNS)
+
+LATE_ROWS_PER_TABLE = " UNION ALL ".join(f"""
+SELECT '{t}' AS source_table, count(*) AS rows,
+       count(*) FILTER (WHERE date_diff('day', CAST({c} AS DATE), CAST(landed_at AS DATE)) > 1)
+         AS late_rows,
+       CAST(max(date_diff('day', CAST({c} AS DATE), CAST(landed_at AS DATE))) AS INTEGER)
+         AS max_days_late
+FROM {t}""" for t, c in _CHANGE_COLUMNS)

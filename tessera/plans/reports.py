@@ -95,8 +95,10 @@ def approx_listeners_by_artist(facts: DataFrame, current_tracks: DataFrame,
     Sketches merge on the map side (one per artist per task), so memory per task is
     bounded by the artists it sees, not by rows or listeners.
     """
-    mapped = (facts.where(F.col("track_id").isNotNull()).select("track_id", "user_id")
-              .join(current_tracks.select("track_id", "artist_id"), "track_id"))
+    # Distinct (track, listener) pairs first: repeats of a pair collapse map-side, and
+    # the join then sees at most one row per listener of even the most played track.
+    pairs = facts.where(F.col("track_id").isNotNull()).select("track_id", "user_id").distinct()
+    mapped = pairs.join(current_tracks.select("track_id", "artist_id"), "track_id")
     return mapped.groupBy("artist_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_listeners"))
 

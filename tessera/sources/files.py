@@ -33,3 +33,39 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small control file (a mark or a stored schema) with ``text``.
+
+    The new content goes to a hidden sibling first and is then renamed over the old
+    file in one overwriting rename, so a reader sees either the old or the new record,
+    never a partial or missing one.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs, p = _fs_path(spark, path)
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), conf)
+    context.rename(tmp, p, options)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small control file, or None when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()

@@ -1,20 +1,23 @@
 """High-water marks of the incremental extract.
 
-One JSON record ``{"cdc": "<text>"}`` per table, stored at
-``<root>/<table>_cdc/`` and overwritten only after a landing succeeded. Mark text is
+One JSON record ``{"cdc": "<text>"}`` per table, stored as
+``<root>/<table>_cdc/cdc.json`` and replaced only after a landing succeeded. The
+records are a few bytes each, so they are read and written directly on the shared
+file system rather than through a Spark job. Mark text is
 ``yyyy-MM-dd HH:mm:ss.ffffff`` for timestamps (always six fraction digits, so the
 microseconds of the last landed change are never lost) and ``yyyy-MM-dd`` for dates.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sources import files
 
-MARK_SCHEMA = "cdc string"
 TIMESTAMP_MARK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_MARK_FORMAT = "yyyy-MM-dd"
 
@@ -36,19 +39,16 @@ class MarkStore:
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}_cdc"
+        return f"{self.root}/{table}_cdc/cdc.json"
 
     def get(self, table: str) -> str | None:
         """The stored mark text, or None when the table was never loaded."""
-        if not files.exists(self.spark, self.path(table)):
-            return None
-        row = self.spark.read.schema(MARK_SCHEMA).json(self.path(table)).first()
-        return None if row is None else row["cdc"]
+        text = files.read_text(self.spark, self.path(table))
+        return None if text is None else json.loads(text).get("cdc")
 
     def put(self, table: str, cdc: str) -> None:
-        """Overwrite the table's mark record with ``cdc``."""
-        record = self.spark.createDataFrame([(cdc,)], MARK_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(self.path(table))
+        """Replace the table's mark record with ``cdc``."""
+        files.write_text(self.spark, self.path(table), json.dumps({"cdc": cdc}))
 
     def seed(self, marks: DataFrame) -> None:
         """Store the marks of a ``(source_table, cdc)`` table for tables without one.

@@ -26,7 +26,6 @@ from tessera.sources import files
 RESCUED = "_rescued_data"
 ADD_COLUMNS = "add_columns"
 RESCUE = "rescue"
-STORE_SCHEMA = "schema string, last_run string"
 
 
 class SchemaStore:
@@ -40,10 +39,9 @@ class SchemaStore:
         self.spark = spark
         self.location = location.rstrip("/")
 
-    def _record(self):
-        if not files.exists(self.spark, self.location):
-            return None
-        return self.spark.read.schema(STORE_SCHEMA).json(self.location).first()
+    def _record(self) -> dict | None:
+        text = files.read_text(self.spark, f"{self.location}/schema.json")
+        return None if text is None else json.loads(text)
 
     def get(self) -> T.StructType | None:
         return self.load()[0]
@@ -59,8 +57,8 @@ class SchemaStore:
         return T.StructType.fromJson(json.loads(row["schema"])), row["last_run"]
 
     def put(self, schema: T.StructType, last_run: str | None = None) -> None:
-        rec = self.spark.createDataFrame([(schema.json(), last_run)], STORE_SCHEMA)
-        rec.coalesce(1).write.mode("overwrite").json(self.location)
+        record = {"schema": schema.json(), "last_run": last_run}
+        files.write_text(self.spark, f"{self.location}/schema.json", json.dumps(record))
 
 
 def read_runs(spark: SparkSession, bronze_dir: str, schema: T.StructType | None = None,

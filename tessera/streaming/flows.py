@@ -116,17 +116,15 @@ def change_flow(stream: DataFrame, transform: Transform, target: KeyedTable,
     rules = target.spec.rules
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch)
-        if rules:
-            rows.persist()
+        # The batch is read twice (touched buckets, then the merge): keep it once.
+        rows = transform(batch).persist()
         try:
             if rules and metrics is not None:
                 metrics.write_batch(rule_counts(rows, rules, target.spec.name), batch_id)
             staged = quality.expect_all_or_drop(rows, rules)
             target.upsert(quality.expect_all_or_drop(staged, rules), batch_id)
         finally:
-            if rules:
-                rows.unpersist()
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     query = _finish(_trigger(writer, trigger).start(), trigger)
