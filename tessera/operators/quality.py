@@ -55,12 +55,17 @@ def rule_metrics(df: DataFrame, rules: Rules, table_name: str) -> DataFrame:
                     F.col("_r.failed").cast("bigint").alias("failed")))
 
 
+def failure_counters(rules: Rules) -> list[Column]:
+    """Row and per-rule failure counters for ``DataFrame.observe``."""
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    metrics += [F.count_if(~rule_passes(p)).alias(f"failed:{n}") for n, p in rules.items()]
+    return metrics
+
+
 def observe_rules(df: DataFrame, rules: Rules, name: str) -> DataFrame:
     """Attach per-rule failure counters to a (batch or streaming) DataFrame.
 
-    The counters are reported with each execution through ``Observation`` or the
-    streaming query progress (``observedMetrics[name]``), without a second pass.
+    The counters are reported with each execution through the streaming query
+    progress (``observedMetrics[name]``) or an ``Observation``, without a second pass.
     """
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    metrics += [F.count_if(~rule_passes(p)).alias(f"failed:{n}") for n, p in rules.items()]
-    return df.observe(name, *metrics)
+    return df.observe(name, *failure_counters(rules))

@@ -19,7 +19,6 @@ dimensions, type 1 (latest version) for the listening fact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.functions.columns import (drop_columns, duration_flag, fill_numeric_nulls,
                                       is_valid_email, release_year, replace_hyphens,
@@ -170,11 +169,6 @@ class Gold:
         return changes.current(self.dates)
 
 
-def with_columns_like(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """Select ``names`` in order (helper for fixed output layouts)."""
-    return df.select(*[F.col(n) for n in names])
-
-
 # ------------------------------------------------------- jobs over a folder
 
 def upper_user_names(spark: SparkSession, folder: str) -> DataFrame:

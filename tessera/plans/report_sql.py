@@ -423,3 +423,11 @@ SELECT '{t}' AS source_table, count(*) AS rows,
        CAST(max(date_diff('day', CAST({c} AS DATE), CAST(landed_at AS DATE))) AS INTEGER)
          AS max_days_late
 FROM {t}""" for t, c in _CHANGE_COLUMNS)
+
+GOLD_ROW_COUNTS = _with(GOLD_USER_CTE, GOLD_ARTIST_CTE, GOLD_TRACK_CTE, GOLD_DATE_CTE,
+                        GOLD_FACT_CTE) + """
+SELECT 'gold_dim_user' AS gold_table, count(*) AS rows FROM gold_user
+UNION ALL SELECT 'gold_dim_artist', count(*) FROM gold_artist
+UNION ALL SELECT 'gold_dim_track', count(*) FROM gold_track
+UNION ALL SELECT 'gold_dim_date', count(*) FROM gold_date
+UNION ALL SELECT 'gold_fact_stream', count(*) FROM gold_fact"""

@@ -38,8 +38,14 @@ def file_stream(spark: SparkSession, bronze_dir: str, schema: T.StructType,
     return reader.parquet(bronze_dir)
 
 
-def table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A Parquet table written by a flow, read as a stream of its new files."""
+def table_stream(spark: SparkSession, path: str, schema: T.StructType,
+                 table: str | None = None) -> DataFrame:
+    """A Parquet table written by a flow, read as a stream of its new files.
+
+    A table registered in the catalog is read by name; otherwise by path.
+    """
+    if table and spark.catalog.tableExists(table):
+        return spark.readStream.table(table)
     return spark.readStream.schema(schema).parquet(path)
 
 
@@ -134,15 +140,3 @@ def change_flow(stream: DataFrame, transform: Transform, target: KeyedTable,
 
 def identity(df: DataFrame) -> DataFrame:
     return df
-
-
-def drop_stream_columns(*names: str) -> Transform:
-    def transform(df: DataFrame) -> DataFrame:
-        return df.drop(*names)
-    return transform
-
-
-def with_literal(name: str, value) -> Transform:
-    def transform(df: DataFrame) -> DataFrame:
-        return df.withColumn(name, F.lit(value))
-    return transform

@@ -162,9 +162,49 @@ class Lakehouse:
                                  self.keyed(layers.TRACK_HISTORY), self.checkpoint("gold_tracks"),
                                  None, trigger)
 
+    def gold_artists(self, trigger: str | None = None) -> StreamingQuery:
+        """Type 2 artists from bronze runs; the key rule is checked and counted per batch."""
+        return flows.change_flow(self.bronze_stream(tables.ARTISTS), layers.clean_artists,
+                                 self.keyed(layers.ARTIST_HISTORY),
+                                 self.checkpoint("gold_artists"), self.metrics("gold_artists"),
+                                 trigger)
+
+    def gold_dates(self, trigger: str | None = None) -> StreamingQuery:
+        """Type 2 calendar rows keyed by ``date_key``, sequenced by ``date``."""
+        return flows.change_flow(self.bronze_stream(tables.DATES), layers.clean_dates,
+                                 self.keyed(layers.DATE_HISTORY), self.checkpoint("gold_dates"),
+                                 None, trigger)
+
+    def refresh(self) -> dict[str, int]:
+        """Run every silver and gold flow once over what has landed, in layer order.
+
+        Tables whose bronze folder is still empty are skipped. Returns the number of
+        input rows each flow processed in this refresh.
+        """
+        steps = [
+            (tables.USERS, "silver_user_versions", self.silver_user_versions),
+            (tables.ARTISTS, "silver_artists", self.silver_artists),
+            (tables.TRACKS, "silver_tracks", self.silver_tracks),
+            (tables.DATES, "silver_dates", self.silver_dates),
+            (tables.STREAMS, "silver_streams", self.silver_streams),
+            (tables.USERS, "gold_users", self.gold_users),
+            (tables.ARTISTS, "gold_artists", self.gold_artists),
+            (tables.TRACKS, "gold_tracks", self.gold_tracks),
+            (tables.DATES, "gold_dates", self.gold_dates),
+            (tables.STREAMS, "gold_streams", self.gold_streams),
+        ]
+        processed = {}
+        for table, name, run in steps:
+            if not schemas.run_folders(self.spark, self.bronze(table)):
+                continue
+            query = run()
+            processed[name] = sum(p.get("numInputRows", 0) for p in query.recentProgress)
+        return processed
+
     def _copied_stream(self, short: str) -> DataFrame:
         path = self.silver_path(short)
-        return flows.table_stream(self.spark, path, self.read_copied(short).schema)
+        return flows.table_stream(self.spark, path, self.read_copied(short).schema,
+                                  self.table_name("silver", short))
 
     # ---------------------------------------------------------------- reads
     def read_copied(self, short: str) -> DataFrame:

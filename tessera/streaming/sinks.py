@@ -90,9 +90,6 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*self.spec.output_columns)
 
-    def create(self) -> None:
-        """Create the empty target once (its schema is taken from the first batch)."""
-
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of change rows to the touched buckets."""
         spec = self.spec
