@@ -67,3 +67,26 @@ def test_conform_casts_to_sink_schema(spark):
     assert tuple(row) == (True, 7, None)
     bad = spark.createDataFrame([("x",)], "a string")
     assert extract.conform(bad, target).first().a is None
+
+
+def test_loop_rerun_lands_nothing_and_keeps_marks(spark, scratch):
+    sources = {"a": _source(spark), "b": spark.createDataFrame([(1, 5)], SCHEMA)}
+    specs = [extract.LoadSpec("a", "v"), extract.LoadSpec("b", "v")]
+    marks = MarkStore(spark, f"{scratch}/control")
+    first = extract.load_tables(spark, specs, lambda s, t: sources[t], marks, f"{scratch}/bronze")
+    assert [(r.source_table, r.rows_landed, r.new_mark) for r in first] == [("a", 4, "11"), ("b", 1, "5")]
+    again = extract.load_tables(spark, specs, lambda s, t: sources[t], marks, f"{scratch}/bronze")
+    assert [(r.rows_landed, r.old_mark, r.new_mark) for r in again] == [(0, "11", "11"), (0, "5", "5")]
+    assert len(files.list_names(spark, f"{scratch}/bronze/a")) == 1
+
+
+def test_jdbc_options_partition_only_when_complete():
+    import pytest
+    from tessera.sources.jdbc import jdbc_options
+    opts = jdbc_options("jdbc:x://h/db", "dbo", "dim_users")
+    assert opts["dbtable"] == "dbo.dim_users" and "partitionColumn" not in opts
+    ranged = jdbc_options("jdbc:x://h/db", "dbo", "fact_streams", partition_column="stream_id",
+                          lower_bound="0", upper_bound="1000", num_partitions=8)
+    assert ranged["numPartitions"] == "8" and ranged["partitionColumn"] == "stream_id"
+    with pytest.raises(ValueError):
+        jdbc_options("jdbc:x://h/db", "dbo", "t", partition_column="id")
