@@ -86,7 +86,12 @@ def versions(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
 
 
 def history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Type 2: one row per version with ``start`` = sequence, ``end`` = next sequence."""
+    """Type 2: one row per version with ``start`` = sequence, ``end`` = next sequence.
+
+    Two shuffles on purpose: rows are first reduced per ``(key, sequence)`` with a
+    map-side partial aggregate, so repeated copies of a version collapse before any
+    shuffle; only the reduced versions are then clustered by key for ``lead``.
+    """
     by_key = Window.partitionBy(*spec.keys).orderBy(spec.sequence)
     return (versions(changes, spec)
             .withColumn(spec.start_col, F.col(spec.sequence))

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, over the landed tables as views.
+"""Expected results of the jobs stated as SQL, in DuckDB's dialect, over the landed tables.
 
 These statements restate what each job returns as plain SQL over the source tables
 (``dim_users``, ``dim_artists``, ``dim_tracks``, ``dim_date``, ``fact_streams``,
