@@ -16,6 +16,8 @@ triggers. Methods return the streaming query; ``read_*`` methods read the result
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -175,30 +177,43 @@ class Lakehouse:
                                  self.keyed(layers.DATE_HISTORY), self.checkpoint("gold_dates"),
                                  None, trigger)
 
-    def refresh(self) -> dict[str, int]:
-        """Run every silver and gold flow once over what has landed, in layer order.
+    def refresh(self, parallel: bool = True) -> dict[str, int]:
+        """Run every silver flow, then every gold flow, once over what has landed.
 
-        Tables whose bronze folder is still empty are skipped. Returns the number of
-        input rows each flow processed in this refresh.
+        Flows of one layer are independent, so with ``parallel`` they run as concurrent
+        streaming queries (one driver thread each) and share the cluster. Tables whose
+        bronze folder is still empty are skipped. Returns the number of input rows each
+        flow processed in this refresh.
         """
-        steps = [
+        silver = [
             (tables.USERS, "silver_user_versions", self.silver_user_versions),
             (tables.ARTISTS, "silver_artists", self.silver_artists),
             (tables.TRACKS, "silver_tracks", self.silver_tracks),
             (tables.DATES, "silver_dates", self.silver_dates),
             (tables.STREAMS, "silver_streams", self.silver_streams),
+        ]
+        gold = [
             (tables.USERS, "gold_users", self.gold_users),
             (tables.ARTISTS, "gold_artists", self.gold_artists),
             (tables.TRACKS, "gold_tracks", self.gold_tracks),
             (tables.DATES, "gold_dates", self.gold_dates),
             (tables.STREAMS, "gold_streams", self.gold_streams),
         ]
-        processed = {}
-        for table, name, run in steps:
-            if not schemas.run_folders(self.spark, self.bronze(table)):
-                continue
-            query = run()
-            processed[name] = sum(p.get("numInputRows", 0) for p in query.recentProgress)
+        processed: dict[str, int] = {}
+        for layer in (silver, gold):
+            ready = [(name, run) for table, name, run in layer
+                     if schemas.run_folders(self.spark, self.bronze(table))]
+
+            def go(step):
+                name, run = step
+                query = run()
+                return name, sum(p.get("numInputRows", 0) for p in query.recentProgress)
+
+            if parallel and len(ready) > 1:
+                with ThreadPoolExecutor(max_workers=len(ready)) as pool:
+                    processed.update(pool.map(go, ready))
+            else:
+                processed.update(map(go, ready))
         return processed
 
     def _copied_stream(self, short: str) -> DataFrame:
