@@ -9,6 +9,7 @@ chosen at run time by adaptive execution from the actual sizes.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,3 +40,22 @@ def build_view(spec: list[ViewTable]) -> DataFrame:
             raise ValueError(f"table {table.alias} needs a join condition")
         out = out.join(table.data.alias(table.alias), F.expr(table.condition), table.how)
     return out.select(*[F.col(f"{t.alias}.{c}").alias(c) for t in spec for c in t.cols])
+
+
+def view_from_metadata(spec: Sequence[Mapping], resolve: Callable[[str], DataFrame]) -> DataFrame:
+    """Build a view from plain metadata records.
+
+    Each record has ``table`` (a name given to ``resolve``), ``alias``, ``cols`` (a list
+    or one comma-separated string) and, after the first, ``condition``; ``how`` is
+    optional and defaults to a left join.
+    """
+    tables = []
+    for i, rec in enumerate(spec):
+        cols = rec["cols"]
+        if isinstance(cols, str):
+            cols = [c.strip() for c in cols.split(",") if c.strip()]
+        cols = tuple(c.split(".", 1)[1] if c.startswith(rec["alias"] + ".") else c
+                     for c in cols)
+        tables.append(ViewTable(rec["alias"], resolve(rec["table"]), cols,
+                                rec.get("condition") if i else None, rec.get("how", "left")))
+    return build_view(tables)

@@ -18,6 +18,15 @@ from tessera.operators import views
 from tessera.plans import layers
 from tessera.sources import tables
 
+#: The joined listening view as metadata: base table first, then each left-joined table
+#: with its columns and join condition.
+LISTENING_VIEW_SPEC = [
+    {"table": "factstream", "alias": "factstream", "cols": ["stream_id", "listen_duration"]},
+    {"table": "dimuser", "alias": "dimuser", "cols": ["user_id", "user_name"],
+     "condition": "factstream.user_id = dimuser.user_id"},
+    {"table": "dimtrack", "alias": "dimtrack", "cols": ["track_id", "track_name"],
+     "condition": "factstream.track_id = dimtrack.track_id"},
+]
 #: Relative rank accuracy of the approximate median: rank error at most n / 10000.
 APPROX_MEDIAN_ACCURACY = 10000
 #: Relative standard deviation of the distinct-listener sketch (HyperLogLog++).
@@ -191,14 +200,9 @@ def approx_median(df: DataFrame, column: str,
 def star_view(silver_streams: DataFrame, silver_users_df: DataFrame,
               silver_tracks: DataFrame) -> DataFrame:
     """The joined listening view: facts, then users, then tracks, as a metadata spec."""
-    spec = [
-        views.ViewTable("factstream", silver_streams, ("stream_id", "listen_duration")),
-        views.ViewTable("dimuser", silver_users_df, ("user_id", "user_name"),
-                        "factstream.user_id = dimuser.user_id"),
-        views.ViewTable("dimtrack", silver_tracks, ("track_id", "track_name"),
-                        "factstream.track_id = dimtrack.track_id"),
-    ]
-    return views.build_view(spec)
+    tables = {"factstream": silver_streams, "dimuser": silver_users_df,
+              "dimtrack": silver_tracks}
+    return views.view_from_metadata(LISTENING_VIEW_SPEC, tables.__getitem__)
 
 
 # ------------------------------------------------------- jobs over a folder

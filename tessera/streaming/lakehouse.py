@@ -237,3 +237,36 @@ class Lakehouse:
 
     def read_metrics(self, flow: str) -> DataFrame:
         return self.metrics(flow).read_all()
+
+
+class StoredGold(layers.Gold):
+    """The gold tables a :class:`Lakehouse` keeps current, for reports to read.
+
+    It offers the same properties as the batch-built :class:`~tessera.plans.layers.Gold`,
+    so every report in :mod:`tessera.plans.reports` runs unchanged over the stored
+    tables instead of re-deriving gold from the landed rows.
+    """
+
+    def __init__(self, lakehouse: Lakehouse):
+        super().__init__(lakehouse.spark, lakehouse.root)
+        self.lakehouse = lakehouse
+
+    @property
+    def users(self) -> DataFrame:
+        return self.lakehouse.read_gold(layers.USER_HISTORY)
+
+    @property
+    def artists(self) -> DataFrame:
+        return self.lakehouse.read_gold(layers.ARTIST_HISTORY)
+
+    @property
+    def tracks(self) -> DataFrame:
+        return self.lakehouse.read_gold(layers.TRACK_HISTORY)
+
+    @property
+    def dates(self) -> DataFrame:
+        return self.lakehouse.read_gold(layers.DATE_HISTORY)
+
+    @property
+    def streams(self) -> DataFrame:
+        return self.lakehouse.read_gold(layers.STREAM_LATEST)

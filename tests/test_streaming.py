@@ -69,3 +69,42 @@ def test_rules_flow_counts_failures(spark, scratch):
     assert sorted(r.k for r in staged.read().collect()) == [1, 2]
     m = metrics.read().first()
     assert (m.rule_name, m.passed, m.failed) == ("key", 2, 1)
+
+
+def test_reports_over_stored_gold_equal_batch_gold(spark, scratch):
+    import datetime as dt
+
+    from tessera.plans import layers, reports
+    from tessera.streaming.lakehouse import Lakehouse, StoredGold
+
+    ts = dt.datetime(2024, 1, 1)
+    later = dt.datetime(2024, 2, 1)
+    landed = dt.datetime(2024, 2, 2)
+    # Small made-up catalogue with a late re-send and a changed track.
+    facts = spark.createDataFrame(
+        [(1, 7, 10, 20240101, 30, ts, landed), (1, 7, 11, 20240101, 40, later, landed),
+         (2, 8, 10, 20240101, 50, ts, landed), (3, None, None, None, None, None, landed)],
+        "stream_id long, user_id long, track_id long, date_key int, listen_duration int, "
+        "stream_timestamp timestamp_ntz, landed_at timestamp_ntz")
+    tracks = spark.createDataFrame(
+        [(10, "a-b", 100, 120, None, None, ts, landed), (10, "a-c", 100, 320, None, None, later, landed),
+         (11, "x", 101, None, None, None, ts, landed)],
+        "track_id long, track_name string, artist_id long, duration_sec int, release_date date, "
+        "explicit boolean, updated_at timestamp_ntz, landed_at timestamp_ntz")
+    artists = spark.createDataFrame(
+        [(100, "A", "Pop", "Chile", ts, landed), (101, "B", "Rock", None, ts, landed)],
+        "artist_id long, artist_name string, genre string, country string, "
+        "updated_at timestamp_ntz, landed_at timestamp_ntz")
+    lh = Lakehouse(spark, f"{scratch}/lake", buckets=4)
+    for name, df in (("fact_streams", facts), ("dim_tracks", tracks), ("dim_artists", artists)):
+        df.write.parquet(f"{lh.bronze(name)}/run1")
+    lh.gold_streams(source="bronze")
+    lh.gold_tracks()
+    lh.gold_artists()
+    stored = StoredGold(lh)
+    got = reports.top_artists(stored.streams, stored.current_tracks, stored.current_artists)
+    want = reports.top_artists(layers.gold_stream_latest(facts),
+                               layers.gold_track_history(tracks).where("end_date IS NULL"),
+                               layers.gold_artist_history(artists).where("end_date IS NULL"))
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+    assert [tuple(r) for r in got.collect()] == [(1, 100, "A", 1), (2, 101, "B", 1)]

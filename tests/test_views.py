@@ -16,3 +16,19 @@ def test_left_joins_in_spec_order_with_dimension_keys(spark):
     want = [(1, 10, "A", 100, "x"), (1, 10, "A", 100, "y"), (2, None, None, 100, "x"),
             (2, None, None, 100, "y"), (3, None, None, None, None)]
     assert got == sorted(want, key=repr)
+
+
+def test_view_from_plain_metadata_records(spark):
+    data = {
+        "facts": spark.createDataFrame([(1, 10)], "stream_id int, user_id int"),
+        "users": spark.createDataFrame([(10, "A")], "user_id int, user_name string"),
+    }
+    spec = [
+        {"table": "facts", "alias": "f", "cols": "f.stream_id"},
+        {"table": "users", "alias": "u", "cols": "u.user_id, u.user_name",
+         "condition": "f.user_id = u.user_id"},
+    ]
+    from tessera.operators.views import view_from_metadata
+    view = view_from_metadata(spec, data.__getitem__)
+    assert view.columns == ["stream_id", "user_id", "user_name"]
+    assert [tuple(r) for r in view.collect()] == [(1, 10, "A")]
