@@ -431,3 +431,9 @@ UNION ALL SELECT 'gold_dim_artist', count(*) FROM gold_artist
 UNION ALL SELECT 'gold_dim_track', count(*) FROM gold_track
 UNION ALL SELECT 'gold_dim_date', count(*) FROM gold_date
 UNION ALL SELECT 'gold_fact_stream', count(*) FROM gold_fact"""
+
+STAGED_USER_RULE_COUNTS = FIRST_SEEN_USERS.replace(
+    "SELECT user_id, user_name, email, country, subscription_type, updated_at, landed_at FROM (",
+    "SELECT 'dim_users' AS table_name, 'rule no 1' AS rule_name,\n"
+    "       count(*) FILTER (WHERE user_id IS NOT NULL) AS passed,\n"
+    "       count(*) FILTER (WHERE user_id IS NULL) AS failed FROM (", 1)
