@@ -16,8 +16,8 @@ Rules:
 
 Both reduce rows with ``max(struct(...))``, a partial aggregate that combines on the
 map side, so a key that carries a large share of rows does not funnel raw rows into
-one task. Type 2 then needs ``lead`` over each key's versions, which only sees one
-row per version.
+one task. Type 2 then finds each version's successor per key and day, bridging days
+through a small table, so no task needs a key's whole history.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -85,17 +86,42 @@ def versions(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
                             for c in spec.columns])
 
 
+#: Width of the sequence ranges that split one key's versions for ``lead`` when the
+#: sequence is numeric (temporal sequences are split by calendar day).
+NUMERIC_RANGE_WIDTH = 1000
+
+
+def sequence_range(seq: Column, data_type: T.DataType) -> Column:
+    """A non-decreasing coarse range of the sequence: its day, or a numeric band."""
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return F.datediff(seq.cast("date"), F.lit("1970-01-01").cast("date"))
+    return F.floor(seq / F.lit(NUMERIC_RANGE_WIDTH)).cast("long")
+
+
 def history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Type 2: one row per version with ``start`` = sequence, ``end`` = next sequence.
 
-    Two shuffles on purpose: rows are first reduced per ``(key, sequence)`` with a
-    map-side partial aggregate, so repeated copies of a version collapse before any
-    shuffle; only the reduced versions are then clustered by key for ``lead``.
+    Rows are first reduced per ``(key, sequence)`` with a map-side partial aggregate,
+    so repeated copies of a version collapse before any shuffle. The next sequence is
+    then found without gathering a key's whole history in one task: versions are
+    clustered by ``(key, day of sequence)``, ``lead`` runs inside each day, and the
+    last version of a day takes the first sequence of the key's next day with versions,
+    read from a small per-``(key, day)`` table. A key that holds a large share of all
+    versions is thus spread over as many tasks as it has days.
     """
-    by_key = Window.partitionBy(*spec.keys).orderBy(spec.sequence)
-    return (versions(changes, spec)
+    seq_type = changes.schema[spec.sequence].dataType
+    rng = "_range"
+    v = versions(changes, spec).withColumn(rng, sequence_range(F.col(spec.sequence), seq_type))
+    within = Window.partitionBy(*spec.keys, rng).orderBy(spec.sequence)
+    local = v.withColumn("_next", F.lead(spec.sequence).over(within))
+    # Grouped like the window, so the per-day firsts reuse its shuffle.
+    firsts = local.groupBy(*spec.keys, rng).agg(F.min(spec.sequence).alias("_first"))
+    following = Window.partitionBy(*spec.keys).orderBy(rng)
+    bridges = firsts.select(*spec.keys, rng,
+                            F.lead("_first").over(following).alias("_next_range_first"))
+    return (local.join(bridges, [*spec.keys, rng])
             .withColumn(spec.start_col, F.col(spec.sequence))
-            .withColumn(spec.end_col, F.lead(spec.sequence).over(by_key))
+            .withColumn(spec.end_col, F.coalesce(F.col("_next"), F.col("_next_range_first")))
             .select(*spec.output_columns))
 
 

@@ -43,7 +43,7 @@ def test_type2_late_change_splits_period(spark):
 
 
 change = st.tuples(st.integers(0, 3), st.sampled_from(["a", "b", "c", None]),
-                   st.integers(0, 5))
+                   st.sampled_from([0, 1, 2, 999, 1000, 1001, 2500, 7000]))
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -70,6 +70,15 @@ def test_any_split_order_or_replay_gives_the_batch_result(spark, feed, cut, repl
                     assert e1 == s2 and s1 < s2
 
 
+def test_history_bridges_days(spark):
+    rows = [(1, "a", dt.datetime(2024, 1, 1, 10)), (1, "b", dt.datetime(2024, 1, 1, 12)),
+            (1, "c", dt.datetime(2024, 1, 5, 9)), (2, "x", dt.datetime(2024, 1, 3))]
+    df = spark.createDataFrame(rows, "k int, v string, seq timestamp_ntz")
+    got = {(r.k, r.v): r.end_date for r in changes.history(df, SPEC2).collect()}
+    assert got == {(1, "a"): dt.datetime(2024, 1, 1, 12), (1, "b"): dt.datetime(2024, 1, 5, 9),
+                   (1, "c"): None, (2, "x"): None}
+
+
 def test_history_typed_like_sequence(spark):
     df = spark.createDataFrame([(1, "a", dt.date(2024, 1, 1))], "k int, v string, seq date")
     out = changes.history(df, SPEC2)
