@@ -79,7 +79,7 @@ def first_seen_flow(stream: DataFrame, transform: Transform, keys: list[str], st
     """Keep the first landed row per key, across micro-batches and restarts."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         candidates = dedup.first_seen(transform(batch), keys, stamp)
-        fresh = dedup.not_yet_kept(candidates, target.before(batch_id), keys)
+        fresh = dedup.not_yet_kept(candidates, target.before(batch_id, list(keys)), keys)
         target.write_batch(fresh, batch_id)
 
     writer = (stream.writeStream.foreachBatch(apply)

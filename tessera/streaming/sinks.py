@@ -46,12 +46,17 @@ class BatchPartitionedTable:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """Rows written by batches before ``batch_id`` (partition-pruned)."""
+    def before(self, batch_id: int, columns: list[str] | None = None) -> DataFrame | None:
+        """Rows written by batches before ``batch_id`` (partition-pruned).
+
+        With ``columns`` (for example the keys) no schema merge is needed: those
+        columns are in every batch's files, so only one footer decides the schema.
+        """
         if not self.exists():
             return None
-        rows = self.read_all()
-        return rows.where(F.col(BATCH_COL) < F.lit(batch_id)).drop(BATCH_COL)
+        rows = self.read_all() if columns is None else self.spark.read.parquet(self.path)
+        rows = rows.where(F.col(BATCH_COL) < F.lit(batch_id)).drop(BATCH_COL)
+        return rows if columns is None else rows.select(*columns)
 
     def read_all(self) -> DataFrame:
         return self.spark.read.option("mergeSchema", "true").parquet(self.path)
