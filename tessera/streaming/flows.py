@@ -9,6 +9,8 @@ on a processing-time trigger, and restarts from its checkpoint.
 * :func:`first_seen_flow` - keeps the first row ever landed per key. Within a
   micro-batch the row with the smallest landing stamp wins; across batches the
   target itself remembers the kept keys, looked up only for the batch's keys.
+* :func:`dedup_flow` - Spark's streaming deduplication with state in the state store,
+  for inputs whose rows per key are interchangeable.
 * :func:`rules_flow` - a staging step: rows failing a quality rule are dropped and
   counted per rule and batch.
 * :func:`change_flow` - type 1 / type 2 upserts into a :class:`KeyedTable`.
@@ -89,6 +91,25 @@ def first_seen_flow(stream: DataFrame, transform: Transform, keys: list[str], st
     return query
 
 
+def dedup_flow(stream: DataFrame, transform: Transform, keys: list[str], path: str,
+               checkpoint: str, table: str | None = None,
+               trigger: str | None = None) -> StreamingQuery:
+    """Keep one row per key with Spark's streaming deduplication.
+
+    Kept keys live in the state store (RocksDB) and never expire, so later runs and
+    restarts add nothing for a kept key. Within one micro-batch the surviving row is
+    whichever comes first, so use :func:`first_seen_flow` when the earliest landing
+    must win; this flow suits inputs whose rows per key are interchangeable (exact
+    repeats). The state's partition count is fixed by the first start.
+    """
+    deduped = transform(stream).dropDuplicates(keys)
+    writer = (deduped.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", path))
+    writer = _trigger(writer, trigger)
+    query = writer.toTable(table) if table else writer.start()
+    return _finish(query, trigger)
+
+
 def rule_counts(batch: DataFrame, rules: quality.Rules, table_name: str) -> DataFrame:
     return quality.rule_metrics(batch, rules, table_name)
 

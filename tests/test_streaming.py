@@ -108,3 +108,19 @@ def test_reports_over_stored_gold_equal_batch_gold(spark, scratch):
                                layers.gold_artist_history(artists).where("end_date IS NULL"))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
     assert [tuple(r) for r in got.collect()] == [(1, 100, "A", 1), (2, 101, "B", 1)]
+
+
+def test_state_store_dedup_keeps_keys_across_restarts(spark, scratch):
+    bronze, out, ckpt = f"{scratch}/bronze", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def run():
+        flows.dedup_flow(flows.file_stream(spark, bronze, SCHEMA), flows.identity, ["k"],
+                         out, ckpt)
+
+    _land(spark, bronze, "run1", [(1, "a", 1), (1, "a", 1), (None, "n1", 1)])
+    run()
+    _land(spark, bronze, "run2", [(1, "b", 2), (2, "c", 2), (None, "n3", 2)])
+    run()
+    run()
+    got = sorted((tuple(r) for r in spark.read.parquet(out).select("k", "v").collect()), key=repr)
+    assert got == sorted([(1, "a"), (None, "n1"), (2, "c")], key=repr)
