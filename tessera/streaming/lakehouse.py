@@ -37,7 +37,8 @@ class Lakehouse:
         self.database = database
         self.buckets = buckets
         if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+                      f"LOCATION '{self.root}/catalog/{database}.db'")
 
     # ------------------------------------------------------------ folders
     def bronze(self, table: str) -> str:
