@@ -112,13 +112,19 @@ def landed_stats(spark: SparkSession, run_path: str, cdc_col: str, col_type: T.D
 
 
 def load_table(spark: SparkSession, source: DataFrame, spec: LoadSpec, marks: MarkStore,
-               bronze_root: str, stamp: str | None = None,
-               store_mark: bool = True) -> LoadResult:
-    """Land one table's changed rows as one run and advance its mark."""
+               bronze_root: str, stamp: str | None = None, store_mark: bool = True,
+               sink_schema: T.StructType | None = None) -> LoadResult:
+    """Land one table's changed rows as one run and advance its mark.
+
+    With ``sink_schema`` the landed rows are first conformed to it (see :func:`conform`).
+    """
     table = spec.source_table
     old = marks.get(table)
     col_type = source.schema[spec.cdc_col].dataType
     changes = changed_rows(source, spec.cdc_col, effective_mark(old, spec.from_date))
+    if sink_schema is not None:
+        changes = conform(changes, sink_schema)
+        col_type = sink_schema[spec.cdc_col].dataType
     run_path = f"{bronze_root.rstrip('/')}/{table}/{table}_{stamp or run_stamp()}"
     land(changes, run_path)
     rows, new = landed_stats(spark, run_path, spec.cdc_col, col_type, old)

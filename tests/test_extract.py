@@ -90,3 +90,22 @@ def test_jdbc_options_partition_only_when_complete():
     assert ranged["numPartitions"] == "8" and ranged["partitionColumn"] == "stream_id"
     with pytest.raises(ValueError):
         jdbc_options("jdbc:x://h/db", "dbo", "t", partition_column="id")
+
+
+def test_landing_conforms_to_a_sink_schema(spark, scratch):
+    from pyspark.sql import types as T
+    marks = MarkStore(spark, f"{scratch}/control")
+    sink = T.StructType([T.StructField("v", T.LongType()), T.StructField("id", T.StringType())])
+    r = extract.load_table(spark, _source(spark), extract.LoadSpec("t", "v"), marks,
+                           f"{scratch}/bronze", sink_schema=sink)
+    landed = spark.read.parquet(r.run_path)
+    assert landed.dtypes == [("v", "bigint"), ("id", "string")] and r.rows_landed == 4
+
+
+def test_catalog_table_scan_sees_appended_rows(spark, scratch):
+    from tessera.sources.tables import table_scan
+    path = f"{scratch}/t"
+    spark.range(2).write.parquet(path)
+    spark.catalog.createTable("scan_t", path=path, source="parquet")
+    spark.range(3).write.mode("append").parquet(path)
+    assert table_scan(spark, "scan_t").count() == 5
