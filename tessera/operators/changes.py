@@ -113,9 +113,10 @@ def history(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
     rng = "_range"
     v = versions(changes, spec).withColumn(rng, sequence_range(F.col(spec.sequence), seq_type))
     within = Window.partitionBy(*spec.keys, rng).orderBy(spec.sequence)
-    local = v.withColumn("_next", F.lead(spec.sequence).over(within))
-    # Grouped like the window, so the per-day firsts reuse its shuffle.
-    firsts = local.groupBy(*spec.keys, rng).agg(F.min(spec.sequence).alias("_first"))
+    local = (v.withColumn("_next", F.lead(spec.sequence).over(within))
+             .withColumn("_first", F.min(spec.sequence).over(Window.partitionBy(*spec.keys, rng))))
+    # Same clustering as the window, so neither branch shuffles the versions again.
+    firsts = local.select(*spec.keys, rng, "_first").distinct()
     following = Window.partitionBy(*spec.keys).orderBy(rng)
     bridges = firsts.select(*spec.keys, rng,
                             F.lead("_first").over(following).alias("_next_range_first"))
