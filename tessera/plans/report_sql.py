@@ -437,3 +437,17 @@ STAGED_USER_RULE_COUNTS = FIRST_SEEN_USERS.replace(
     "SELECT 'dim_users' AS table_name, 'rule no 1' AS rule_name,\n"
     "       count(*) FILTER (WHERE user_id IS NOT NULL) AS passed,\n"
     "       count(*) FILTER (WHERE user_id IS NULL) AS failed FROM (", 1)
+
+
+def _mark_of_max(table: str, col: str, fmt: str) -> str:
+    return f"""
+SELECT '{table}' AS source_table, CAST(0 AS BIGINT) AS rows_landed,
+       strftime(max({col}), '{fmt}') AS mark_before, strftime(max({col}), '{fmt}') AS mark_after
+FROM {table}"""
+
+
+_TS, _DAY = "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%d"
+LOADS_AT_GREATEST_MARKS = " UNION ALL ".join([
+    _mark_of_max("dim_users", "updated_at", _TS), _mark_of_max("dim_tracks", "updated_at", _TS),
+    _mark_of_max("dim_date", "date", _DAY), _mark_of_max("dim_artists", "updated_at", _TS),
+    _mark_of_max("fact_streams", "stream_timestamp", _TS)])
