@@ -10,9 +10,10 @@ with the same id. Both targets here turn that into an exactly-once effect.
 
 ``KeyedTable``
     A change-capture target (type 1 or type 2) partitioned by ``key_bucket`` =
-    ``pmod(xxhash64(keys), buckets)``. A batch re-derives only the buckets its keys
-    touch, from the stored rows of those buckets plus the batch, stages the result
-    and publishes it with dynamic partition overwrite. The re-derivation is a
+    ``pmod(xxhash64(keys), buckets)``. A batch rewrites only the buckets its keys
+    touch: the batch's keys are re-derived from their stored rows plus the batch, the
+    other keys of those buckets are carried over unchanged, and the result is staged
+    and published with dynamic partition overwrite. The re-derivation is a
     function of the set of change rows, so replaying a batch, or a run landing twice,
     changes nothing. One writer per table is assumed; readers may see a mix of old
     and new buckets while a publish is in progress.
@@ -103,11 +104,19 @@ class KeyedTable:
         touched = [r[0] for r in rows.select(BUCKET_COL).distinct().collect()]
         if not touched:
             return
-        stored = None
+        new_rows = rows.drop(BUCKET_COL)
         if self.exists():
             stored = (self.spark.read.parquet(self.path)
                       .where(F.col(BUCKET_COL).isin(touched)).drop(BUCKET_COL))
-        merged = changes.merge_changes(stored, rows.drop(BUCKET_COL), spec)
+            # Only the batch's keys are re-derived; other keys of the touched buckets are
+            # carried over as stored, so the sort and window work scales with the batch.
+            batch_keys = new_rows.select(*spec.keys).distinct()
+            changed = stored.join(batch_keys, list(spec.keys), "left_semi")
+            kept = stored.join(batch_keys, list(spec.keys), "left_anti")
+            merged = (changes.merge_changes(changed, new_rows, spec)
+                      .unionByName(kept.select(*spec.output_columns)))
+        else:
+            merged = changes.merge_changes(None, new_rows, spec)
         merged = merged.withColumn(BUCKET_COL, key_bucket(spec.keys, self.buckets))
         staging = f"{self.path}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
