@@ -124,3 +124,14 @@ def test_state_store_dedup_keeps_keys_across_restarts(spark, scratch):
     run()
     got = sorted((tuple(r) for r in spark.read.parquet(out).select("k", "v").collect()), key=repr)
     assert got == sorted([(1, "a"), (None, "n1"), (2, "c")], key=repr)
+
+
+def test_keyed_upsert_carries_untouched_keys_over(spark, scratch):
+    spec = changes.ChangeSpec(name="t", keys=("k",), sequence="landed", columns=("k", "v", "landed"),
+                              scd_type=1)
+    target = KeyedTable(spark, f"{scratch}/gold", spec, buckets=2)
+    target.upsert(spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 1)], SCHEMA), 0)
+    target.upsert(spark.createDataFrame([(2, "B", 2), (2, "old", 0)], SCHEMA), 1)
+    target.upsert(spark.createDataFrame([(2, "B", 2)], SCHEMA), 1)
+    got = sorted(tuple(r) for r in target.read().collect())
+    assert got == [(1, "a", 1), (2, "B", 2), (3, "c", 1)]
