@@ -24,8 +24,13 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those whose language the classifier is unsure of."""
+    """Drop documents without letters, and those whose language the classifier is unsure of.
+
+    When no document has a language to learn from, all stay.
+    """
     model = language_id.train(docs, "doc_id", "text", "lang")
+    if model is None:
+        return docs
     return _without(docs, language_id.identify(docs, "doc_id", "text", model).where("not accepted"))
 
 

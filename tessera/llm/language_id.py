@@ -129,7 +129,7 @@ def _judged(model: LanguageModel | None):
                     sure = softmax(sums / counts[:, None] + model.bias)
                     names[letters] = np.array(model.labels, object)[sure.argmax(axis=1)][letters]
                     best[letters] = np.minimum(sure.max(axis=1)[letters], 1.0)
-                accepted = letters & (best >= (model.bar if model else 0))
+                accepted = letters & (best >= model.bar) if model else np.zeros(rows, bool)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(at, rows), pa.array(names, pa.string()), pa.array(best), pa.array(accepted)],
                     ["id", "language", "score", "accepted"])
@@ -137,7 +137,7 @@ def _judged(model: LanguageModel | None):
 
 
 def identify(docs: DataFrame, id_col: str, text_col: str, model: LanguageModel | None) -> DataFrame:
-    """``(id, language, score, accepted)`` of each whole text."""
+    """``(id, language, score, accepted)`` of each whole text; without a model all are ``und``."""
     text = F.col(text_col)
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("letters")
