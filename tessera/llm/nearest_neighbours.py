@@ -48,7 +48,7 @@ def best_in_tile(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         kind = np.float32 if part.shape[1] <= 1000 else np.float64
         near = (q_codes.astype(kind) @ codes.astype(kind).T) * (q_scale[:, None] * scale)
         slack = (q_norm[:, None] * rest + q_rest[:, None] * (norm + rest)) * (1 + 1e-6) + 1e-6 * q_norm[:, None] * norm
-        low = near - slack
+        low = np.where(names == query_ids[:, None], -np.inf, near - slack)
         if len(part) >= k:
             floor = np.maximum(floor, np.partition(low, len(part) - k, axis=1)[:, len(part) - k])
         for row, close in enumerate(near + slack >= floor[:, None]):
