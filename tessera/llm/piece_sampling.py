@@ -298,12 +298,13 @@ def _sampled(vocabulary: Vocabulary, k: int):
             for at, part in slices(batch.column("text"), SLICE):
                 texts = part.to_pylist()
                 found = segmentations([(t or "").encode() for t in texts], seeds[at:at + len(texts)], index, k)
+                found = [[] if t is None else samples for t, samples in zip(texts, found, strict=True)]
                 flat = [s for samples in found for s in samples]
                 ids = pa.ListArray.from_arrays(
                     pa.array(np.cumsum([0, *(len(s[0]) for s in flat)]).astype(np.int32)),
-                    pa.array(np.concatenate([s[0] for s in flat]).astype(np.int32)))
+                    pa.array(np.concatenate([np.zeros(0, int), *(s[0] for s in flat)]).astype(np.int32)))
                 rows = pa.StructArray.from_arrays(
-                    [ids, pa.array([s[1] for s in flat]), pa.array([s[2] for s in flat])],
+                    [ids, pa.array([s[1] for s in flat], pa.float64()), pa.array([s[2] for s in flat], pa.float64())],
                     ["ids", "log_probability", "inclusion"])
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(
