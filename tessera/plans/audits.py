@@ -2,8 +2,8 @@
 
 * ``bronze_run_manifest`` - per table and extract run: rows landed and the range of
   change values they carry, the record an operator checks after each load.
-* ``late_arrivals`` - per table: how many rows landed more than one day after their
-  change time, and the worst delay. Late rows are what the gold change capture has to
+* ``late_arrivals`` - per table: how many rows landed more than 24 hours after their
+  change time, and the worst delay in whole days. Late rows are what the gold change capture has to
   slot into the middle of a key's history, so this sizes that work.
 
 Both are single partial aggregations over the landed rows.
@@ -38,11 +38,12 @@ def run_manifest(landed: DataFrame, table: str, change_col: str) -> DataFrame:
 
 
 def lateness(landed: DataFrame, table: str, change_col: str) -> DataFrame:
-    delay = F.datediff(F.to_date("landed_at"), F.to_date(change_col))
+    day = 86_400_000_000
+    waited = F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col(change_col).cast("timestamp"))
     return landed.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(delay > LATE_AFTER_DAYS).alias("late_rows"),
-        F.max(delay).alias("max_days_late")).select(
+        F.count_if(waited > LATE_AFTER_DAYS * day).alias("late_rows"),
+        F.max(F.floor(waited / day)).alias("max_days_late")).select(
         F.lit(table).alias("source_table"), "rows", "late_rows",
         F.col("max_days_late").cast("int").alias("max_days_late"))
 

@@ -418,9 +418,8 @@ FROM {t} GROUP BY landed_at""" for t, c in _CHANGE_COLUMNS)
 
 LATE_ROWS_PER_TABLE = " UNION ALL ".join(f"""
 SELECT '{t}' AS source_table, count(*) AS rows,
-       count(*) FILTER (WHERE date_diff('day', CAST({c} AS DATE), CAST(landed_at AS DATE)) > 1)
-         AS late_rows,
-       CAST(max(date_diff('day', CAST({c} AS DATE), CAST(landed_at AS DATE))) AS INTEGER)
+       count(*) FILTER (WHERE landed_at > {c} + INTERVAL 24 HOUR) AS late_rows,
+       CAST(max(floor(date_diff('microsecond', {c}, landed_at) / 86400000000.0)) AS INTEGER)
          AS max_days_late
 FROM {t}""" for t, c in _CHANGE_COLUMNS)
 

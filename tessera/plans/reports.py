@@ -10,6 +10,8 @@ under the broadcast threshold and otherwise shuffles (splitting skewed partition
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,17 +101,16 @@ def artist_streams_and_listeners(facts: DataFrame, current_tracks: DataFrame,
 
 def approx_listeners_by_artist(facts: DataFrame, current_tracks: DataFrame,
                                rsd: float = DISTINCT_LISTENERS_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners per artist with at least one stream.
+    """HyperLogLog estimate of distinct listeners per artist with at least one stream.
 
-    Sketches merge on the map side (one per artist per task), so memory per task is
-    bounded by the artists it sees, not by rows or listeners.
+    One sketch per track is built on the map side, and the sketches of an artist's tracks are
+    merged, so neither rows nor distinct listeners of a popular track are ever shuffled.
     """
-    # Distinct (track, listener) pairs first: repeats of a pair collapse map-side, and
-    # the join then sees at most one row per listener of even the most played track.
-    pairs = facts.where(F.col("track_id").isNotNull()).select("track_id", "user_id").distinct()
-    mapped = pairs.join(current_tracks.select("track_id", "artist_id"), "track_id")
+    size = math.ceil(2 * math.log2(1.04 / rsd))
+    tracks = facts.where("track_id is not null").groupBy("track_id").agg(F.hll_sketch_agg("user_id", size).alias("sketch"))
+    mapped = tracks.join(current_tracks.select("track_id", "artist_id"), "track_id")
     return mapped.groupBy("artist_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_listeners"))
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("approx_listeners"))
 
 
 def avg_duration_by_genre(current_tracks: DataFrame, current_artists: DataFrame,

@@ -28,6 +28,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a data file at any depth; markers and hidden files are none."""
+    fs, p = _fs_path(spark, path)
+    found = fs.listFiles(p, True)
+    while found.hasNext():
+        if not str(found.next().getPath().getName()).startswith((".", "_")):
+            return True
+    return False
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (never a given input)."""
     fs, p = _fs_path(spark, path)

@@ -29,35 +29,29 @@ RESCUE = "rescue"
 
 
 class SchemaStore:
-    """One stored ``StructType`` at a schema location, with the newest run it covers.
+    """One stored ``StructType`` at a schema location, with the runs it covers.
 
-    Remembering the newest run folder already folded into the schema lets the next
-    resolution read the footers of newer runs only.
+    Remembering which run folders are folded into the schema lets the next resolution read
+    the footers of the others only, whatever order they land in.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
 
-    def _record(self) -> dict | None:
-        text = files.read_text(self.spark, f"{self.location}/schema.json")
-        return None if text is None else json.loads(text)
-
     def get(self) -> T.StructType | None:
         return self.load()[0]
 
-    def last_run(self) -> str | None:
-        return self.load()[1]
-
-    def load(self) -> tuple[T.StructType | None, str | None]:
-        """The stored schema and the newest run it covers (both None if unset)."""
-        row = self._record()
-        if row is None:
-            return None, None
-        return T.StructType.fromJson(json.loads(row["schema"])), row["last_run"]
+    def load(self) -> tuple[T.StructType | None, set[str]]:
+        """The stored schema (None if unset) and the names of the runs it covers."""
+        text = files.read_text(self.spark, f"{self.location}/schema.json")
+        if text is None:
+            return None, set()
+        record = json.loads(text)
+        return T.StructType.fromJson(json.loads(record["schema"])), set(record["runs"])
 
-    def put(self, schema: T.StructType, last_run: str | None = None) -> None:
-        record = {"schema": schema.json(), "last_run": last_run}
+    def put(self, schema: T.StructType, runs: set[str]) -> None:
+        record = {"schema": schema.json(), "runs": sorted(runs)}
         files.write_text(self.spark, f"{self.location}/schema.json", json.dumps(record))
 
 
@@ -105,30 +99,31 @@ def resolve(spark: SparkSession, bronze_dir: str, store: SchemaStore,
             mode: str = ADD_COLUMNS) -> T.StructType:
     """The schema to read ``bronze_dir`` with now, stored for the next run.
 
-    Only runs newer than the last one folded into the stored schema are inspected.
+    Only runs that the stored schema does not cover yet are inspected, also when they land
+    under an older name. Run folders without data files are left for later.
     ``add_columns`` returns (and stores) the evolved schema. ``rescue`` keeps the first
     schema it stored and returns it extended with the other landed columns, so the
     reader can move those into ``_rescued_data`` (see :func:`rescue_columns`).
     """
-    runs = run_folders(spark, bronze_dir)
-    stored, last = store.load()
-    new_runs = [r for r in runs if last is None or r > last]
-    newest_seen = runs[-1] if runs else last
+    stored, covered = store.load()
+    names = run_folders(spark, bronze_dir)
+    fresh = [r for r in names if r not in covered and files.has_data(spark, f"{bronze_dir.rstrip('/')}/{r}")]
+    runs = [r for r in names if r in covered or r in fresh]
     if mode == ADD_COLUMNS:
-        merged = runs_schema(spark, bronze_dir, new_runs)
+        merged = runs_schema(spark, bronze_dir, fresh)
         newest = None
-        if new_runs:
-            newest = merged if new_runs == runs[-1:] else runs_schema(spark, bronze_dir, runs[-1:])
+        if fresh and fresh[-1] == runs[-1]:
+            newest = merged if len(fresh) == 1 else runs_schema(spark, bronze_dir, runs[-1:])
         evolved = evolve(stored, merged, newest)
-        if stored is None or evolved.json() != stored.json() or newest_seen != last:
-            store.put(evolved, newest_seen)
+        if fresh:
+            store.put(evolved, covered | set(fresh))
         return evolved
     if mode == RESCUE:
         if stored is None:
             stored = runs_schema(spark, bronze_dir, runs[:1])
             if stored is None:
                 raise ValueError(f"no landed runs under {bronze_dir}")
-            store.put(stored, runs[0])
+            store.put(stored, set(runs[:1]))
         return evolve(stored, runs_schema(spark, bronze_dir, runs), None)
     raise ValueError(f"unknown schema mode {mode!r}")
 

@@ -13,10 +13,12 @@ with the same id. Both targets here turn that into an exactly-once effect.
     ``pmod(xxhash64(keys), buckets)``. A batch rewrites only the buckets its keys
     touch: the batch's keys are re-derived from their stored rows plus the batch, the
     other keys of those buckets are carried over unchanged, and the result is staged
-    and published with dynamic partition overwrite. The re-derivation is a
-    function of the set of change rows, so replaying a batch, or a run landing twice,
-    changes nothing. One writer per table is assumed; readers may see a mix of old
-    and new buckets while a publish is in progress.
+    and published with dynamic partition overwrite. A small pointer file names the staged
+    copy while it is being published. After a stop in between, when old buckets may be gone
+    and new ones not yet there, the next use of the table publishes that copy again first.
+    The re-derivation is a function of the set of change rows, so replaying a batch, or a
+    run landing twice, changes nothing. One writer per table is assumed; readers may see a
+    mix of old and new buckets while a publish is in progress.
 """
 
 from __future__ import annotations
@@ -89,11 +91,30 @@ class KeyedTable:
         self.spec = spec
         self.buckets = buckets
         self.name = name
+        self.staging = f"{self.path}.staging"
+        self.pointer = f"{self.staging}/publishing.txt"
 
     def exists(self) -> bool:
+        self.recover()
         return files.exists(self.spark, self.path)
 
+    def recover(self) -> None:
+        """Finish a publish that was stopped. The staged copy is whole, so redoing it is harmless."""
+        staged = files.read_text(self.spark, self.pointer)
+        if staged:
+            self._publish(staged)
+
+    def _publish(self, staged: str) -> None:
+        rows = self.spark.read.parquet(staged)
+        # Rebalancing keeps small buckets in one file and splits large ones over several tasks.
+        (rows.hint("rebalance", BUCKET_COL).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET_COL).parquet(self.path))
+        files.write_text(self.spark, self.pointer, "")
+        self.spark.catalog.refreshByPath(self.path)
+
     def read(self) -> DataFrame:
+        self.recover()
         return self.spark.read.parquet(self.path).select(*self.spec.output_columns)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
@@ -118,14 +139,11 @@ class KeyedTable:
         else:
             merged = changes.merge_changes(None, new_rows, spec)
         merged = merged.withColumn(BUCKET_COL, key_bucket(spec.keys, self.buckets))
-        staging = f"{self.path}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        (staged.repartition(BUCKET_COL).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET_COL).parquet(self.path))
-        files.remove_own(self.spark, staging)
-        self.spark.catalog.refreshByPath(self.path)
+        staged = f"{self.staging}/{batch_id}-{uuid.uuid4().hex[:8]}"
+        merged.write.partitionBy(BUCKET_COL).parquet(staged)
+        files.write_text(self.spark, self.pointer, staged)
+        self._publish(staged)
+        files.remove_own(self.spark, staged)
 
     def register(self) -> None:
         if self.name and self.exists() and not self.spark.catalog.tableExists(self.name):

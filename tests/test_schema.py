@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from tessera.sources import schema as schemas
 
 
@@ -28,3 +30,24 @@ def test_rescue_mode_keeps_stored_schema(spark, scratch):
     assert df.columns == ["k", "v", "_rescued_data"]
     got = sorted((tuple(r) for r in df.collect()), key=repr)
     assert got == sorted([(1, "a", None), (2, "b", '{"z":5}'), (3, "c", None)], key=repr)
+
+
+def test_late_run_under_an_older_name_adds_its_columns(spark, scratch):
+    bronze = f"{scratch}/bronze"
+    spark.createDataFrame([(1, "a")], "k int, v string").write.parquet(f"{bronze}/run_2")
+    store = schemas.SchemaStore(spark, f"{scratch}/schema")
+    schemas.resolve(spark, bronze, store)
+    spark.createDataFrame([(2, "b", 5)], "k int, v string, late int").write.parquet(f"{bronze}/run_1")
+    df = schemas.evolving_read(spark, bronze, store)
+    assert sorted((tuple(r) for r in df.collect()), key=repr) == [(1, "a", None), (2, "b", 5)]
+
+
+def test_run_folder_without_files_is_left_for_later(spark, scratch):
+    bronze = f"{scratch}/bronze"
+    spark.createDataFrame([(1, "a")], "k int, v string").write.parquet(f"{bronze}/run_1")
+    (Path(bronze) / "run_2").mkdir()
+    store = schemas.SchemaStore(spark, f"{scratch}/schema")
+    assert schemas.resolve(spark, bronze, store).fieldNames() == ["k", "v"]
+    assert schemas.resolve(spark, bronze, store).fieldNames() == ["k", "v"]
+    spark.createDataFrame([(2, 5)], "k int, z int").write.mode("append").parquet(f"{bronze}/run_2")
+    assert set(schemas.resolve(spark, bronze, store).fieldNames()) == {"k", "v", "z"}

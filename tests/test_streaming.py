@@ -1,3 +1,6 @@
+from pathlib import Path
+
+import pytest
 from pyspark.sql import types as T
 
 from tessera.operators import changes
@@ -135,3 +138,24 @@ def test_keyed_upsert_carries_untouched_keys_over(spark, scratch):
     target.upsert(spark.createDataFrame([(2, "B", 2)], SCHEMA), 1)
     got = sorted(tuple(r) for r in target.read().collect())
     assert got == [(1, "a", 1), (2, "B", 2), (3, "c", 1)]
+
+
+def test_stop_while_publishing_loses_no_key(spark, scratch, monkeypatch):
+    spec = changes.ChangeSpec(name="t", keys=("k",), sequence="landed", columns=("k", "v", "landed"), scd_type=1)
+    target = KeyedTable(spark, f"{scratch}/gold", spec, buckets=1)
+    target.upsert(spark.createDataFrame([(1, "a", 1), (2, "b", 1)], SCHEMA), 0)
+
+    def stopped(self, staged):
+        """Old buckets are deleted, new ones not yet moved in."""
+        for bucket in Path(self.path).glob("key_bucket=*"):
+            bucket.rename(f"{scratch}/gone")
+        raise RuntimeError("stopped")
+
+    batch = spark.createDataFrame([(2, "B", 2), (3, "c", 2)], SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_publish", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            target.upsert(batch, 1)
+    again = KeyedTable(spark, f"{scratch}/gold", spec, buckets=1)
+    again.upsert(batch, 1)
+    assert sorted(tuple(r) for r in again.read().collect()) == [(1, "a", 1), (2, "B", 2), (3, "c", 2)]
