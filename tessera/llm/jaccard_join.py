@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.part_enum import BAND_BITS, most_different, signatures, sketches
+from tessera.llm.part_enum import BAND_BITS, signatures, sketches
 from tessera.llm.scratch import Scratch
 from tessera.llm.words import hash_words, mix, ngrams, slices
 from tessera.sources.tables import read_table
@@ -95,22 +95,28 @@ def _featured(percent: int, words: int):
 
 
 def _across(percent: int):
-    """Pairs of a block's nodes in different components whose sketches allow a link."""
+    """Pairs of a block's nodes in different components whose sketches allow a link.
+
+    A pair that shares several signatures is only named under the smallest.
+    """
     def run(batches):
         for batch in batches:
             left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for band, rows in zip(batch.column("band").to_pylist(), batch.column("rows"), strict=True):
+            for signature, rows in zip(batch.column("signature").to_pylist(), batch.column("rows"), strict=True):
                 fields = rows.values
+                others = [frozenset(x) for x in fields.field("others").to_pylist()]
+                size = fields.field("size").to_numpy()
                 node = fields.field("node").to_numpy()
                 part = np.unique(fields.field("component").to_numpy(), return_inverse=True)[1]
                 drawn = np.frombuffer(b"".join(fields.field("bytes").to_pylist()), np.uint8).reshape(len(node), -1)
-                most = most_different(band, percent)
                 main = np.bincount(part).argmax()
                 order = np.argsort(part == main, kind="stable")
-                node, part, drawn = node[order], part[order], drawn[order]
+                others = [others[i] for i in order]
+                node, part, size, drawn = node[order], part[order], size[order], drawn[order]
                 for i in range(int((part != main).sum())):
-                    near = (drawn[i + 1:] != drawn[i]).sum(axis=1) <= most
+                    near = (drawn[i + 1:] != drawn[i]).sum(axis=1) <= (size[i + 1:] + size[i]) * (100 - percent) // (100 + percent)
                     hits = np.flatnonzero(near & (part[i + 1:] != part[i])) + i + 1
+                    hits = hits[[min(others[i] & others[j]) == signature for j in hits]] if len(hits) else hits
                     left.append(np.full(len(hits), node[i]))
                     right.append(node[hits])
             a, b = np.concatenate(left), np.concatenate(right)
@@ -163,20 +169,22 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80,
     split = (placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"),
                                              F.count("*").alias("n"))
              .where("x < y").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    drawn = features.select("node", F.explode("sketches").alias("sketch")).select("node", "sketch.*")
+    drawn = features.select("node", F.size("features").alias("size"), F.explode("sketches").alias("sketch")).select("node", "size", "sketch.*")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    blocks = (placed.join(split, "signature")
+    open_marks = scratch.save(placed.join(split, "signature"), "open")
+    blocks = (open_marks.join(open_marks.groupBy("node").agg(F.collect_set("signature").alias("others")), "node")
               .withColumn("band", F.col("signature").bitwiseAND((1 << BAND_BITS) - 1).cast("int"))
               .join(drawn, ["node", "band"])
               .withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .groupBy("signature", "band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-              .agg(F.collect_list(F.struct("node", "component", "bytes")).alias("rows")))
-    crossing = (blocks.select("band", "rows").mapInArrow(_across(percent), "a long, b long").distinct()
-                .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
+              .agg(F.collect_list(F.struct("node", "component", "size", "others", "bytes")).alias("rows")))
+    crossing = scratch.save(
+        blocks.select("signature", "rows").mapInArrow(_across(percent), "a long, b long").distinct()
+                .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "crossing")
     more = scratch.save(_linked(crossing, features, percent), "more")
     whole = components(links.unionByName(more), scratch, "whole")
-    scratch.drop("members", "features", "links", "placed", "more")
+    scratch.drop("members", "features", "links", "placed", "open", "crossing", "more")
 
     labelled = (sets.select("id", "size", F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("node")).alias("node"))
                 .join(whole, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))

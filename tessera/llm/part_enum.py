@@ -95,14 +95,14 @@ def signatures(features: np.ndarray, offsets: np.ndarray, percent: int) -> tuple
 def sketches(features: np.ndarray, offsets: np.ndarray, percent: int):
     """Yield (set, band, sketch): one byte for each of many partitions.
 
-    Each byte that differs stands for at least one differing feature, so sets of a band whose
-    sketches differ in more than ``most_different`` bytes are not similar.
+    Each byte that differs stands for at least one differing feature, so sets of a band are not
+    similar when their sketches differ in more bytes than similar sets can in features.
     """
     for sets, band in bands(np.diff(offsets), percent):
         differ = most_different(band, percent)
         sets, band, differ = sets[differ > 0], band[differ > 0], differ[differ > 0]
         if len(sets):
-            base, sums, _ = _cells(features, offsets, sets, differ * 4)
+            base, sums, _ = _cells(features, offsets, sets, differ * 8)
             content = mix(sums).astype(np.uint8)
             for i, s in enumerate(sets):
                 yield int(s), int(band[i]), content[base[i]:base[i + 1]].tobytes()
