@@ -69,7 +69,11 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
 
 
 class _Lattice(NamedTuple):
-    """Edges by their start; ``upto`` is the share of a start's paths that take an edge up to this."""
+    """Edges by their start.
+
+    ``upto`` is the share of a start's paths that take an edge up to this, ``rest`` the log share
+    of those that take another one.
+    """
 
     starts: np.ndarray
     first: np.ndarray
@@ -78,6 +82,7 @@ class _Lattice(NamedTuple):
     to: np.ndarray
     piece: np.ndarray
     share: np.ndarray
+    rest: np.ndarray
     last: np.ndarray
 
 
@@ -107,17 +112,18 @@ class _Index:
         """The pieces of every unit of the buffer, with each one's share of the paths from its start."""
         limit = np.repeat(ends, ends - starts)
         sums, inverse = self.sums(data)
-        place = np.arange(len(data))
+        at = np.arange(len(data))
+        room = limit - at
         found = []
-        for size in self.sizes.tolist():
-            at = place[:max(0, len(data) - size + 1)]
-            at = at[at + size <= limit[:len(at)]]
+        for size in self.sizes.tolist():  # shortest first, so fewer and fewer places have room
+            at = at[room[at] >= size]
             hashes = mix((sums[at + size] - sums[at]) * inverse[at])
-            hit = self.maybe[hashes >> np.uint64(64 - FILTER_BITS)]
-            at, hashes = at[hit], hashes[hit]
+            hit = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - FILTER_BITS)])
+            hashes = hashes[hit]
             row = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            hit = self.hashes[row] == hashes
-            found.append((at[hit], at[hit] + size, self.ids[row[hit]]))
+            same = self.hashes[row] == hashes
+            start = at[hit[same]]
+            found.append((start, start + size, self.ids[row[same]]))
         begin, to, piece = (np.concatenate(x) for x in zip(*found, strict=True))
         # Characters that are no piece of their own are spelt in bytes.
         width = np.select([data < 0x80, data < 0xC0, data < 0xE0, data < 0xF0], [1, 0, 2, 3], 4)
@@ -130,47 +136,52 @@ class _Index:
         to = np.concatenate([to, spelt + 1])
         piece = np.concatenate([piece, self.vocabulary.byte_ids[data[spelt]]])
 
+        order = np.argsort(begin, kind="stable")
+        begin, to, piece = begin[order], to[order], piece[order]
+        choices = np.bincount(begin, minlength=len(data))
+        first = np.concatenate([[0], np.cumsum(choices)])
+
         # Total weight of all paths from each place to its unit's end, from the end backwards.
-        away = limit[begin] - begin
-        order = np.lexsort((begin, away))
-        begin, to, piece, away = begin[order], to[order], piece[order], away[order]
         weight = self.vocabulary.scores[piece]
+        away = room[begin]
+        # Short keys sort in linear time.
+        order = np.argsort(away.astype(np.uint16) if away.max(initial=0) < 1 << 16 else away, kind="stable")
+        start, away, following, heavy = begin[order], away[order], to[order], weight[order]
         total = np.full(len(data) + 1, -np.inf)
-        new = np.flatnonzero(np.concatenate([[True], begin[1:] != begin[:-1]]))
+        new = np.flatnonzero(np.concatenate([[True], start[1:] != start[:-1]]))
         steps = np.flatnonzero(np.concatenate([[True], np.diff(away[new]) > 0, [True]]))
-        edges = np.concatenate([new, [len(begin)]])
+        edges = np.concatenate([new, [len(start)]])
         for a, b in zip(steps[:-1].tolist(), steps[1:].tolist(), strict=True):
             i, j = edges[a], edges[b]
-            ahead = np.where(away[i] == to[i:j] - begin[i:j], 0.0, total[to[i:j]])
-            total[begin[new[a:b]]] = np.logaddexp.reduceat(weight[i:j] + ahead, new[a:b] - i)
-        order = np.argsort(begin, kind="stable")
-        begin, to, piece = begin[order], to[order], piece[order]
+            ahead = np.where(away[i] == following[i:j] - start[i:j], 0.0, total[following[i:j]])
+            total[start[new[a:b]]] = np.logaddexp.reduceat(heavy[i:j] + ahead, new[a:b] - i)
         ahead = np.where(to == limit[begin], 0.0, total[to])
-        share = np.minimum(self.vocabulary.scores[piece] + ahead - total[begin], 0.0)
-        new = np.concatenate([[True], begin[1:] != begin[:-1]])
-        run = np.cumsum(np.exp(share))
-        group = np.cumsum(new) - 1
-        base = np.concatenate([[0.0], run])[np.flatnonzero(new)]
-        upto = run - base[group]
-        upto[np.concatenate([new[1:], [True]])] = np.inf
-        first = np.concatenate([[0], np.cumsum(np.bincount(begin, minlength=len(data)))])
-        return _Lattice(starts, first, begin, upto, to, piece, share, limit)
-
-
-def _uniform(*parts) -> np.ndarray:
-    """Numbers in (0, 1) that depend on nothing but the given integers."""
-    state = np.zeros(1, np.uint64)
+        share = np.minimum(weight + ahead - total[begin], 0.0)
+        run = np.concatenate([[0.0], np.cumsum(np.exp(share))])
+        upto = run[1:] - run[first[begin]]
+        upto[first[1:][choices > 0] - 1] = np.inf
+        with np.errstate(divide="ignore"):
+            rest = np.where(choices[begin] > 1, np.log(-np.expm1(share)), -np.inf)
+        return _Lattice(starts, first, begin, upto, to, piece, share, rest, limit)
+
+
+def _mixed(*parts, state=np.zeros(1, np.uint64)) -> np.ndarray:
     for part in parts:
         state = mix(np.asarray(part).astype(np.uint64) + state * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1))
-    return ((state >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)  # one for each row of the longest part
+    return state
+
+
+def _uniform(*parts, **state) -> np.ndarray:
+    """Numbers in (0, 1) that depend on nothing but the given integers."""
+    return ((_mixed(*parts, **state) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)  # one for each row of the longest part
 
 
 def _walk(lattice: _Lattice, at: np.ndarray, seeds: np.ndarray, places: np.ndarray):
     """Draw one path from each place to its unit's end: (unit of each edge, edges), in order."""
-    active = np.arange(len(at))
+    active, keys = np.arange(len(at)), _mixed(seeds, places)
     units, edges, step = [], [], 0
     while len(active):
-        edge, draw = lattice.first[at], _uniform(seeds[active], places[active], step)
+        edge, draw = lattice.first[at], _uniform(step, state=keys[active])
         behind = np.flatnonzero(lattice.upto[edge] <= draw)
         while len(behind):
             edge[behind] += 1
@@ -186,31 +197,31 @@ def _walk(lattice: _Lattice, at: np.ndarray, seeds: np.ndarray, places: np.ndarr
 
 
 class _Path(NamedTuple):
+    """A drawn path; ``turns`` are the noisy values at which others leave it, before the path's own value bounds them."""
+
     edges: np.ndarray
     units: np.ndarray
     value: float
-    bounds: np.ndarray
+    turns: np.ndarray
     turned: int
     barred: list[int]
 
+    def bound(self) -> float:
+        """The largest noisy value among the paths that leave this one."""
+        return -np.logaddexp(-self.value, -self.turns.max())
+
 
 def _opened(lattice, edges, units, value, turned, barred, seed, sample) -> _Path:
-    """A drawn path with a bound for each set of paths that leave it first at some piece."""
-    share = lattice.share[edges]
-    before = np.concatenate([[0.0], np.cumsum(share)[:-1]])
-    with np.errstate(divide="ignore"):
-        rest = np.log(-np.expm1(np.minimum(share, 0.0)))
-        if turned >= 0:
-            rest[turned] = np.log(max(0.0, 1.0 - np.exp(lattice.share[barred]).sum()))
-        begin = lattice.begin[edges]
-        choices = lattice.first[begin + 1] - lattice.first[begin]
-        rest[choices <= 1] = -np.inf
-        if turned >= 0 and len(barred) >= choices[turned]:
-            rest[turned] = -np.inf
-        noise = np.log(-np.log(_uniform(seed, sample, np.arange(len(edges)), 7)))
-        bounds = -np.logaddexp(-value, noise - before - rest)
-    bounds[:max(turned, 0)] = -np.inf
-    return _Path(edges, units, value, bounds, turned, barred)
+    """A drawn path with a value for each set of paths that leave it first at some piece."""
+    share, rest = lattice.share[edges], lattice.rest[edges]
+    if turned >= 0:
+        begin = lattice.begin[edges[turned]]
+        left = 1.0 - np.exp(lattice.share[barred]).sum()
+        more = len(barred) < lattice.first[begin + 1] - lattice.first[begin]
+        rest[turned] = np.log(left) if more and left > 0 else -np.inf
+    turns = np.cumsum(share) - share + rest - np.log(-np.log(_uniform(seed, sample, 7, np.arange(len(edges)))))
+    turns[:max(turned, 0)] = -np.inf
+    return _Path(edges, units, value, turns, turned, barred)
 
 
 def segmentations(texts: list[bytes], seeds: np.ndarray, index: _Index, k: int) -> list[list[tuple]]:
@@ -243,17 +254,17 @@ def segmentations(texts: list[bytes], seeds: np.ndarray, index: _Index, k: int)
     for sample in range(1, k):
         turns = []
         for i, paths in enumerate(found):
-            best = max(paths, key=lambda p: p.bounds.max())
-            turn = int(best.bounds.argmax())
-            if len(paths) < sample or best.bounds[turn] == -np.inf:
+            best = max(paths, key=_Path.bound)
+            value = best.bound()
+            if len(paths) < sample or value == -np.inf:
                 continue  # all segmentations are out
-            value = best.bounds[turn]
-            best.bounds[turn] = -np.inf
+            turn = int(best.turns.argmax())
+            best.turns[turn] = -np.inf
             barred = best.barred if turn == best.turned else [int(best.edges[turn])]
             start = int(lattice.begin[best.edges[turn]])
             open_edges = np.setdiff1d(np.arange(lattice.first[start], lattice.first[start + 1]), barred)
             chance = np.cumsum(np.exp(lattice.share[open_edges]))
-            draw = _uniform(seeds[i], sample, turn, 5)[0] * chance[-1]
+            draw = _uniform(seeds[i], sample, 5, turn)[0] * chance[-1]
             edge = int(open_edges[min(np.searchsorted(chance, draw, side="right"), len(open_edges) - 1)])
             turns.append((i, best, turn, value, [*barred, edge], edge))
         if not turns:
@@ -280,7 +291,7 @@ def segmentations(texts: list[bytes], seeds: np.ndarray, index: _Index, k: int)
         if not text:
             out.append([(np.zeros(0, np.int64), 0.0, 1.0)])
             continue
-        next_value = max(p.bounds.max() for p in paths)  # the best value left out
+        next_value = max(p.bound() for p in paths)  # the best value left out
         chances = [float(lattice.share[p.edges].sum()) for p in paths]
         out.append([(lattice.piece[p.edges], c, float(-np.expm1(-np.exp(min(c - next_value, 50.0)))) if next_value > -np.inf else 1.0)
                     for p, c in zip(paths, chances, strict=True)])
