@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.session import work_dir
 from tessera.sources import extract, tables
@@ -42,10 +43,11 @@ class ExtractJob:
     def source(self, schema: str, table: str) -> DataFrame:
         return tables.read_table(self.spark, self.folder, table)
 
-    def load(self, spec: extract.LoadSpec, store_mark: bool = True) -> extract.LoadResult:
+    def load(self, spec: extract.LoadSpec, store_mark: bool = True,
+             sink_schema: T.StructType | None = None) -> extract.LoadResult:
         src = self.source(spec.source_schema, spec.source_table)
         return extract.load_table(self.spark, src, spec, self.marks, self.bronze,
-                                  store_mark=store_mark)
+                                  store_mark=store_mark, sink_schema=sink_schema)
 
     def landed(self, result: extract.LoadResult) -> DataFrame:
         """The rows a load landed, read back from its run folder (none if skipped)."""
@@ -87,6 +89,20 @@ def incremental_load_one_table(spark: SparkSession, folder: str, schema: str = "
     return job.landed(job.load(extract.LoadSpec(table, cdc_col, schema, from_date)))
 
 
+#: Sink types of the track table where they differ from the source's.
+TRACK_SINK_TYPES = {"track_name": T.VarcharType(30), "duration_sec": T.LongType(),
+                    "release_date": T.TimestampNTZType(), "landed_at": T.DateType()}
+
+
+def load_with_type_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of ``dim_tracks`` into a sink with declared column types."""
+    job = ExtractJob(spark, folder)
+    source = job.source("dbo", tables.TRACKS)
+    sink = T.StructType([T.StructField(f.name, TRACK_SINK_TYPES.get(f.name, f.dataType)) for f in source.schema])
+    result = job.load(extract.LoadSpec(tables.TRACKS, "updated_at"), sink_schema=sink)
+    return extract.conform(source.limit(0), sink) if result.run_path is None else spark.read.parquet(result.run_path)
+
+
 def incremental_load_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The extract loop over every load spec: ``source_table, rows_landed, old_mark,
     new_mark`` per spec."""

@@ -313,8 +313,56 @@ GOLD_TRACK_HISTORY = _with(GOLD_TRACK_CTE) + "\nSELECT * FROM gold_track"
 GOLD_DATE_HISTORY = _with(GOLD_DATE_CTE) + "\nSELECT * FROM gold_date"
 GOLD_FACT_LATEST = _with(GOLD_FACT_CTE) + "\nSELECT * FROM gold_fact"
 
+# ------------------------------------------------------ reports by catalog name
+
+_ALL_GOLD = _with(GOLD_FACT_CTE, GOLD_USER_CTE, GOLD_TRACK_CTE, GOLD_ARTIST_CTE, GOLD_DATE_CTE)
+
+_REFERENCES = [("factstream", "gold_fact", "user_id", "dimuser", "gold_user"),
+               ("factstream", "gold_fact", "track_id", "dimtrack", "gold_track"),
+               ("factstream", "gold_fact", "date_key", "dimdate", "gold_date"),
+               ("dimtrack", "(SELECT * FROM gold_track WHERE end_date IS NULL)", "artist_id", "dimartist", "gold_artist")]
+
+ROWS_WITHOUT_REFERENCE = _ALL_GOLD + " UNION ALL ".join(f"""
+SELECT '{child}' AS child_table, '{key}' AS key_column, '{parent}' AS parent_table, count(*) AS child_rows,
+       count(*) FILTER (c.{key} IS NULL) AS null_refs,
+       count(*) FILTER (c.{key} IS NOT NULL AND p.{key} IS NULL) AS unknown_refs,
+       count(DISTINCT c.{key}) FILTER (p.{key} IS NULL) AS unknown_keys
+FROM {rows} c LEFT JOIN (SELECT DISTINCT {key} FROM {known}) p ON c.{key} = p.{key}"""
+    for child, rows, key, parent, known in _REFERENCES)
+
+PLAN_SWITCHES_PER_MONTH = _with(GOLD_USER_CTE, """
+plans AS (
+  SELECT start_date, upper(trim(subscription_type, ' ')) AS to_plan,
+         lag(upper(trim(subscription_type, ' '))) OVER w AS from_plan, row_number() OVER w AS version
+  FROM gold_user WINDOW w AS (PARTITION BY user_id ORDER BY start_date))""") + """
+SELECT CAST(date_trunc('month', start_date) AS DATE) AS month, from_plan, to_plan, count(*) AS switches
+FROM plans WHERE version > 1 AND from_plan IS DISTINCT FROM to_plan GROUP BY ALL"""
+
+LISTENING_PER_MONTH_GENRE_AND_PLAN = _ALL_GOLD + """
+SELECT CAST(date_trunc('month', f.stream_timestamp) AS DATE) AS month, a.genre, u.subscription_type,
+       count(*) AS streams, count(DISTINCT f.user_id) AS listeners, sum(f.listen_duration) AS listen_seconds
+FROM gold_fact f
+LEFT JOIN gold_track t ON f.track_id = t.track_id AND t.end_date IS NULL
+LEFT JOIN gold_artist a ON t.artist_id = a.artist_id AND a.end_date IS NULL
+LEFT JOIN gold_user u ON f.user_id = u.user_id AND u.start_date <= f.stream_timestamp
+     AND (u.end_date IS NULL OR f.stream_timestamp < u.end_date)
+GROUP BY ALL"""
+
+RETENTION_PER_COHORT = _with(GOLD_FACT_CTE, """
+heard AS (SELECT DISTINCT user_id, date_trunc('month', stream_timestamp) AS month FROM gold_fact WHERE user_id IS NOT NULL)""", """
+cohorts AS (SELECT user_id, min(month) AS cohort FROM heard GROUP BY user_id)""", """
+sizes AS (SELECT cohort, count(*) AS size FROM cohorts GROUP BY cohort)""") + """
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS listeners, any_value(size) AS cohort_size, count(*) / any_value(size) AS retention
+FROM heard JOIN cohorts USING (user_id) JOIN sizes USING (cohort) GROUP BY ALL"""
+
 # ----------------------------------------------------------------- extract
 
+TRACKS_IN_SINK_TYPES = """
+SELECT track_id, left(track_name, 30) AS track_name, artist_id, CAST(duration_sec AS BIGINT) AS duration_sec,
+       CAST(release_date AS TIMESTAMP) AS release_date, explicit, updated_at, CAST(landed_at AS DATE) AS landed_at
+FROM dim_tracks"""
+
 FACTS_ABOVE_MARK = """
 SELECT f.* FROM fact_streams f
 WHERE f.stream_timestamp > (SELECT CAST(cdc AS TIMESTAMP) FROM cdc_marks
@@ -406,6 +454,16 @@ SELECT track_id, track_name, artist_id, duration_sec, release_date, updated_at,
             WHEN explicit THEN '{"explicit":true}' ELSE '{"explicit":false}' END AS _rescued_data
 FROM dim_tracks"""
 
+# Whole minutes and seconds, as text, do not fit the integer column.
+_LONG_TEXT = "landed_at >= TIMESTAMP '2025-01-01' AND duration_sec >= 300"
+
+TRACKS_WITH_RESCUED_DURATIONS = f"""
+SELECT * REPLACE (CASE WHEN {_LONG_TEXT} THEN NULL ELSE duration_sec END AS duration_sec),
+       CASE WHEN {_LONG_TEXT}
+            THEN '{{"duration_sec":"' || duration_sec // 60 || ':' || lpad(CAST(duration_sec % 60 AS VARCHAR), 2, '0') || '"}}'
+       END AS _rescued_data
+FROM dim_tracks"""
+
 # ------------------------------------------------------------------ audits
 
 _CHANGE_COLUMNS = [("dim_users", "updated_at"), ("dim_artists", "updated_at"),

@@ -11,6 +11,7 @@ under the broadcast threshold and otherwise shuffles (splitting skewed partition
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -138,13 +139,15 @@ def daily_listening(facts: DataFrame, current_dates: DataFrame) -> DataFrame:
                     F.col("listen_seconds").cast("bigint")))
 
 
-def streams_with_user_version(facts: DataFrame, user_history: DataFrame) -> DataFrame:
+def streams_with_user_version(facts: DataFrame, user_history: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Each event with the user version valid at its time (point-in-time join).
 
+    ``more`` names further event columns to keep.
+
     An equi-join on ``user_id`` with the validity range as a join filter; a user has
     few versions, and adaptive execution splits a heavy account's partition.
     """
-    f = facts.select("stream_id", "user_id", "stream_timestamp").alias("f")
+    f = facts.select("stream_id", "user_id", "stream_timestamp", *more).alias("f")
     h = user_history.select("user_id", "subscription_type", "country", "start_date",
                             "end_date").alias("h")
     on = ((F.col("f.user_id") == F.col("h.user_id"))
@@ -154,7 +157,8 @@ def streams_with_user_version(facts: DataFrame, user_history: DataFrame) -> Data
         F.col("f.stream_id").alias("stream_id"), F.col("f.user_id").alias("user_id"),
         F.col("f.stream_timestamp").alias("stream_timestamp"),
         F.col("h.subscription_type").alias("subscription_type"),
-        F.col("h.country").alias("country"), F.col("h.start_date").alias("version_start"))
+        F.col("h.country").alias("country"), F.col("h.start_date").alias("version_start"),
+        *[F.col(f"f.{c}").alias(c) for c in more])
 
 
 def track_play_counts(facts: DataFrame, current_tracks: DataFrame) -> DataFrame:

@@ -84,12 +84,15 @@ def effective_mark(stored: str | None, from_date: str) -> str | None:
 
 def conform(df: DataFrame, target: T.StructType) -> DataFrame:
     """Cast landed rows to a sink schema: columns in the target's order and types,
-    missing ones as typed NULL. Booleans stay booleans; values that do not fit the
-    target type become NULL instead of failing the load."""
+    missing ones as typed NULL. Booleans stay booleans, and text longer than the sink
+    allows is cut to its first characters; other values that do not fit the target type
+    become NULL instead of failing the load."""
     present = set(df.columns)
     cols = []
     for f in target.fields:
-        if f.name in present:
+        if f.name in present and isinstance(f.dataType, T.VarcharType):
+            cols.append(F.col(f.name).cast("string").substr(1, f.dataType.length).alias(f.name))
+        elif f.name in present:
             cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))

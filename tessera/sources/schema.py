@@ -7,7 +7,8 @@ resolved between runs and stored (as ``StructType`` JSON) at a schema location:
   runs; rows of older runs read them as NULL. Column order follows the newest run
   (the source's declared order), followed by columns only older runs had.
 * ``rescue`` mode keeps the stored schema and puts the values of any other column
-  into ``_rescued_data``, a compact JSON object, NULL when there is nothing to keep.
+  into ``_rescued_data``, a compact JSON object, NULL when there is nothing to keep. Values
+  of a column whose type changed land there too when the stored type cannot hold them.
 
 The union of file schemas comes from Parquet footers (``mergeSchema``), read in a
 distributed job; no data pages are read.
@@ -16,7 +17,10 @@ distributed job; no data pages are read.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,8 +106,7 @@ def resolve(spark: SparkSession, bronze_dir: str, store: SchemaStore,
     Only runs that the stored schema does not cover yet are inspected, also when they land
     under an older name. Run folders without data files are left for later.
     ``add_columns`` returns (and stores) the evolved schema. ``rescue`` keeps the first
-    schema it stored and returns it extended with the other landed columns, so the
-    reader can move those into ``_rescued_data`` (see :func:`rescue_columns`).
+    schema it stored (see :func:`rescue_read`).
     """
     stored, covered = store.load()
     names = run_folders(spark, bronze_dir)
@@ -124,23 +127,58 @@ def resolve(spark: SparkSession, bronze_dir: str, store: SchemaStore,
             if stored is None:
                 raise ValueError(f"no landed runs under {bronze_dir}")
             store.put(stored, set(runs[:1]))
-        return evolve(stored, runs_schema(spark, bronze_dir, runs), None)
+        return stored
     raise ValueError(f"unknown schema mode {mode!r}")
 
 
-def rescued_json(extra: list[str]) -> Column:
+def rescued_json(extra: list[Column]) -> Column:
     """Compact JSON object of the non-NULL extra columns; NULL when all are NULL."""
     if not extra:
         return F.lit(None).cast("string")
-    text = F.to_json(F.struct(*[F.col(c) for c in extra]))
+    text = F.to_json(F.struct(*extra))
     return F.when(text == F.lit("{}"), F.lit(None).cast("string")).otherwise(text)
 
 
 def rescue_columns(df: DataFrame, stored: T.StructType) -> DataFrame:
-    """Stored columns unchanged plus ``_rescued_data`` holding every other column."""
-    keep = [f.name for f in stored.fields if f.name != RESCUED]
-    extra = [c for c in df.columns if c not in keep and c != RESCUED]
-    return df.select(*[F.col(c) for c in keep], rescued_json(extra).alias(RESCUED))
+    """The stored columns plus ``_rescued_data``, which holds what does not fit them.
+
+    That is every other column, and each value of a column landed in another type that the
+    stored type cannot hold: text that does not parse, or a number that would change.
+    """
+    landed = {f.name: f.dataType for f in df.schema.fields}
+    keep, extra = [], []
+    for f in stored.fields:
+        if f.name == RESCUED:
+            continue
+        value = F.col(f.name) if f.name in landed else F.lit(None).cast(f.dataType)
+        if f.name in landed and landed[f.name] != f.dataType:
+            fitted = value.try_cast(f.dataType)
+            fits = fitted.isNotNull()
+            if not isinstance(landed[f.name], T.StringType):
+                fits &= fitted.try_cast(landed[f.name]).eqNullSafe(value)
+            extra.append(F.when(~fits, value).alias(f.name))
+            value = F.when(fits, fitted)
+        keep.append(value.alias(f.name))
+    names = {f.name for f in stored.fields}
+    extra += [F.col(c) for c in landed if c not in names and c != RESCUED]
+    return df.select(*keep, rescued_json(extra).alias(RESCUED))
+
+
+def same_typed_runs(spark: SparkSession, bronze_dir: str, runs: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Cut runs, in order, into stretches whose columns have the same types, with their schemas.
+
+    A stretch that does not merge is halved, so a lasting type change costs a few more footer
+    reads, however many runs there are.
+    """
+    if not runs:
+        return []
+    try:
+        return [(runs_schema(spark, bronze_dir, runs), runs)]
+    except (PySparkException, Py4JJavaError) as error:  # the latter when a task finds the conflict
+        if len(runs) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+    half = len(runs) // 2
+    return same_typed_runs(spark, bronze_dir, runs[:half]) + same_typed_runs(spark, bronze_dir, runs[half:])
 
 
 def evolving_read(spark: SparkSession, bronze_dir: str, store: SchemaStore) -> DataFrame:
@@ -150,6 +188,14 @@ def evolving_read(spark: SparkSession, bronze_dir: str, store: SchemaStore) -> D
 
 
 def rescue_read(spark: SparkSession, bronze_dir: str, store: SchemaStore) -> DataFrame:
-    """Batch read of all runs against the stored schema, rescuing other columns."""
-    full = resolve(spark, bronze_dir, store, RESCUE)
-    return rescue_columns(read_runs(spark, bronze_dir, full), store.get())
+    """Batch read of all runs against the stored schema, rescuing what does not fit it.
+
+    The first run's schema is stored if none is yet.
+    """
+    runs = [r for r in run_folders(spark, bronze_dir) if files.has_data(spark, f"{bronze_dir.rstrip('/')}/{r}")]
+    stored = resolve(spark, bronze_dir, store, RESCUE)
+    parts = [
+        rescue_columns(spark.read.schema(schema).option("recursiveFileLookup", "true")
+                       .parquet(*[f"{bronze_dir.rstrip('/')}/{r}" for r in part]), stored)
+        for schema, part in same_typed_runs(spark, bronze_dir, runs)]
+    return reduce(DataFrame.unionByName, parts)

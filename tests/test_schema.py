@@ -51,3 +51,15 @@ def test_run_folder_without_files_is_left_for_later(spark, scratch):
     assert schemas.resolve(spark, bronze, store).fieldNames() == ["k", "v"]
     spark.createDataFrame([(2, 5)], "k int, z int").write.mode("append").parquet(f"{bronze}/run_2")
     assert set(schemas.resolve(spark, bronze, store).fieldNames()) == {"k", "v", "z"}
+
+
+def test_values_of_a_changed_type_are_fitted_or_rescued(spark, scratch):
+    bronze = f"{scratch}/bronze"
+    store = schemas.SchemaStore(spark, f"{scratch}/schema")
+    spark.createDataFrame([(1, 7)], "k int, v int").write.parquet(f"{bronze}/run_1")
+    spark.createDataFrame([(2, "8"), (3, "5:07"), (4, None)], "k int, v string").write.parquet(f"{bronze}/run_2")
+    spark.createDataFrame([(5, 9.0, "x"), (6, 9.5, None)], "k int, v double, more string").write.parquet(f"{bronze}/run_3")
+    df = schemas.rescue_read(spark, bronze, store)
+    assert df.schema["v"].dataType.simpleString() == "int"
+    assert sorted(map(tuple, df.collect())) == [
+        (1, 7, None), (2, 8, None), (3, None, '{"v":"5:07"}'), (4, None, None), (5, 9, '{"more":"x"}'), (6, None, '{"v":9.5}')]
