@@ -31,6 +31,8 @@ from tessera.sources.tables import read_table
 
 #: Bytes of text segmented together; more texts share more words.
 SLICE = 3 << 20
+#: Bytes of distinct words whose lattice is worked out at once, small enough for a processor's cache.
+PART = 1 << 16
 FILTER_BITS = 20
 
 
@@ -99,10 +101,15 @@ class _Index:
         ends = np.cumsum(sizes)
         hashes = mix((sums[ends] - sums[ends - sizes]) * inverse[ends - sizes])
         order = np.argsort(hashes)
-        self.hashes, self.ids = hashes[order], ids[order]
+        # A last row that no piece has lets a search run past the others.
+        self.hashes, self.ids = np.append(hashes[order], np.uint64(2**64 - 1)), np.append(ids[order], 0)
         self.sizes = np.unique(sizes)
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[hashes >> np.uint64(64 - FILTER_BITS)] = True
+        head, row, count = np.unique(self.hashes[:-1] >> np.uint64(64 - FILTER_BITS), return_index=True, return_counts=True)
+        self.row = np.zeros(1 << FILTER_BITS, np.int32)
+        self.row[head] = row
+        self.most = int(count.max())
 
     def sums(self, data):
         powers, inverse = _sized(_BYTE_STEP, len(data) + 1)
@@ -110,6 +117,18 @@ class _Index:
 
     def lattice(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Lattice:
         """The pieces of every unit of the buffer, with each one's share of the paths from its start."""
+        parts, unit, place, edge = [], 0, 0, 0
+        while unit < len(ends):
+            after = max(unit + 1, int(np.searchsorted(ends, place + PART, side="right")))
+            end = int(ends[after - 1])
+            part = self._part(data[place:end], starts[unit:after] - place, ends[unit:after] - place)
+            parts.append(part._replace(starts=part.starts + place, first=part.first[:-1] + edge, begin=part.begin + place,
+                                       to=part.to + place, last=part.last + place))
+            unit, place, edge = after, end, edge + len(part.piece)
+        whole = _Lattice(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+        return whole._replace(first=np.append(whole.first, edge))
+
+    def _part(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Lattice:
         limit = np.repeat(ends, ends - starts)
         sums, inverse = self.sums(data)
         at = np.arange(len(data))
@@ -120,7 +139,9 @@ class _Index:
             hashes = mix((sums[at + size] - sums[at]) * inverse[at])
             hit = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - FILTER_BITS)])
             hashes = hashes[hit]
-            row = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            row = self.row[hashes >> np.uint64(64 - FILTER_BITS)]
+            for _ in range(self.most - 1):
+                row += self.hashes[row] < hashes
             same = self.hashes[row] == hashes
             start = at[hit[same]]
             found.append((start, start + size, self.ids[row[same]]))
