@@ -21,3 +21,8 @@ def broadcast_parts(small: DataFrame, key: str, rows: int = BROADCAST_ROWS) -> I
     parts = -(-count // rows)
     for part in range(parts):
         yield F.broadcast(small.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part) if parts > 1 else small)
+
+
+def broadcast_if_small(side: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored side of a join for broadcast when it has few rows; a larger one is shuffled."""
+    return F.broadcast(side) if side.count() <= rows else side

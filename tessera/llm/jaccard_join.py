@@ -1,9 +1,11 @@
 """N-gram Jaccard join: group documents linked by near-equal sets of word shingles.
 
 Documents become sets of distinct word shingles; equal sets are one node, so exact copies
-cost one row. Nodes that share a partition signature (``part_enum``) are candidates:
+cost one row. A node with more shingles of its own than a similar pair can differ in has no
+partner; a fixed part of the shingle domain is enough to tell for most. Of the others, those that
+share a partition signature (``part_enum``) are candidates:
 
-1. each signature's nodes are compared exactly with one of them, its centre;
+1. each signature's nodes are compared with one of them, its centre, by byte sketches and then exactly;
 2. the links found contract the nodes into components;
 3. where a signature still joins several components, the nodes are compared across them, in
    blocks of bounded size, first by byte sketches and then exactly.
@@ -22,14 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bounded import broadcast_if_small
 from tessera.llm.components import components
-from tessera.llm.part_enum import BAND_BITS, signatures, sketches
+from tessera.llm.part_enum import difference, folded, signatures, sketch
 from tessera.llm.scratch import Scratch
 from tessera.llm.words import hash_words, mix, ngrams, slices
 from tessera.sources.tables import read_table
 
 #: Nodes of a signature that one task compares with as many others.
 BLOCK = 512
+#: Part of the shingle domain searched for shingles of one node alone, as a multiple of the
+#: share of its shingles in which a node may differ from a similar one.
+SEARCHED = 1.5
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,18 +70,19 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _signed(percent: int, words: int):
+def _sized(percent: int, words: int):
+    """Each row's set size and node, and its shingles in the searched part of their domain."""
+    limit = np.uint64(min(SEARCHED * (100 - percent) / 100, 1) * (2**64 - 2**11))
+
     def run(batches):
         for batch in batches:
             for at, texts in slices(batch.column("text")):
                 features, offsets = shingle_sets(texts, words)
-                marks, owners = signatures(features, offsets, percent)
-                marks = marks[np.argsort(owners, kind="stable")]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(texts)))])
+                low = np.concatenate([[0], np.cumsum(features <= limit)])[offsets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(at, len(texts)), pa.array(np.diff(offsets)),
-                     pa.array(_nodes(features, offsets)), _lists(marks, ends)],
-                    ["id", "size", "node", "signatures"])
+                     pa.array(_nodes(features, offsets)), _lists(features[features <= limit], low)],
+                    ["id", "size", "node", "searched"])
     return run
 
 
@@ -84,13 +91,29 @@ def _featured(percent: int, words: int):
         for batch in batches:
             for _, texts in slices(batch.column("text")):
                 features, offsets = shingle_sets(texts, words)
-                drawn = [[] for _ in range(len(texts))]
-                for owner, band, sketch in sketches(features, offsets, percent):
-                    drawn[owner].append({"band": band, "bytes": sketch})
+                marks, owners = signatures(features, offsets, percent)
+                marks = marks[np.argsort(owners, kind="stable")]
+                ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(texts)))])
+                drawn = [sketch(features[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_nodes(features, offsets)), _lists(features, offsets),
-                     pa.array(drawn, pa.list_(pa.struct([("band", pa.int32()), ("bytes", pa.binary())])))],
-                    ["node", "features", "sketches"])
+                    [pa.array(_nodes(features, offsets)), pa.array(np.diff(offsets)), _lists(marks, ends),
+                     _lists(features, offsets), pa.array(drawn, pa.binary())],
+                    ["node", "size", "signatures", "features", "sketch"])
+    return run
+
+
+def _most_different(size, other, percent: int):
+    return (size + other) * (100 - percent) // (100 + percent)
+
+
+def _possible(percent: int):
+    """Pairs whose sketches allow a link."""
+    def run(batches):
+        for batch in batches:
+            most = _most_different(batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy(), percent)
+            drawn = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist(), strict=True)
+            apart = np.array([difference(*folded(pair))[0] for pair in drawn], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= most))
     return run
 
 
@@ -108,13 +131,13 @@ def _across(percent: int):
                 size = fields.field("size").to_numpy()
                 node = fields.field("node").to_numpy()
                 part = np.unique(fields.field("component").to_numpy(), return_inverse=True)[1]
-                drawn = np.frombuffer(b"".join(fields.field("bytes").to_pylist()), np.uint8).reshape(len(node), -1)
+                drawn = folded(fields.field("sketch").to_pylist())
                 main = np.bincount(part).argmax()
                 order = np.argsort(part == main, kind="stable")
                 others = [others[i] for i in order]
                 node, part, size, drawn = node[order], part[order], size[order], drawn[order]
                 for i in range(int((part != main).sum())):
-                    near = (drawn[i + 1:] != drawn[i]).sum(axis=1) <= (size[i + 1:] + size[i]) * (100 - percent) // (100 + percent)
+                    near = difference(drawn[i], drawn[i + 1:]) <= _most_different(size[i + 1:], size[i], percent)
                     hits = np.flatnonzero(near & (part[i + 1:] != part[i])) + i + 1
                     hits = hits[[min(others[i] & others[j]) == signature for j in hits]] if len(hits) else hits
                     left.append(np.full(len(hits), node[i]))
@@ -143,24 +166,32 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80,
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     sets = scratch.save(rows.mapInArrow(
-        _signed(percent, words), f"id {id_type}, size long, node long, signatures array<long>"), "sets")
-    signed = sets.where("id is not null and size > 0")
-    marks = signed.select("node", F.explode("signatures").alias("signature"))
-
-    shared = (marks.groupBy("signature").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-              .where("centre < last").drop("last"))
-    members = scratch.save(marks.join(shared, "signature").distinct(), "members")
-
-    # The shingles of the nodes concerned, from one document of each.
-    one = signed.groupBy("node").agg(F.min("id").alias("id")).join(members.select("node").distinct(), "node", "left_semi")
+        _sized(percent, words), f"id {id_type}, size long, node long, searched array<long>"), "sets")
+    filled = sets.where("id is not null and size > 0")
+    alone = (filled.select("node", F.explode("searched").alias("feature"))
+             .groupBy("feature").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+             .where("node = last").groupBy("node").agg(F.count("*").alias("alone")))
+
+    # One document of each node that may have partners.
+    one = scratch.save(
+        filled.groupBy("node").agg(F.min("id").alias("id"), F.max("size").alias("size")).join(alone, "node", "left")
+        .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("size")).select("id"), "one")
     features = scratch.save(
-        rows.join(one.select("id"), "id", "left_semi").select("text")
+        rows.join(broadcast_if_small(one), "id", "left_semi").select("text")
         .mapInArrow(_featured(percent, words),
-                    "node long, features array<long>, sketches array<struct<band:int,bytes:binary>>")
+                    "node long, size long, signatures array<long>, features array<long>, sketch binary")
         .dropDuplicates(["node"]), "features")
 
+    marks = features.select("node", F.explode("signatures").alias("signature"))
+    shared = (marks.groupBy("signature").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
+              .where("centre < last").drop("last"))
+    members = scratch.save(marks.join(shared, "signature").distinct(), "members")
+    drawn = features.select("node", "size", "sketch")
     stars = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = scratch.save(_linked(stars, features, percent), "links")
+    near = scratch.save(
+        stars.join(drawn.toDF("a", "size_a", "sketch_a"), "a").join(drawn.toDF("b", "size_b", "sketch_b"), "b")
+        .mapInArrow(_possible(percent), "a long, b long"), "near")
+    links = scratch.save(_linked(near, features, percent), "links")
     parts = components(links, scratch, "parts")
 
     placed = scratch.save(
@@ -169,22 +200,20 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80,
     split = (placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"),
                                              F.count("*").alias("n"))
              .where("x < y").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    drawn = features.select("node", F.size("features").alias("size"), F.explode("sketches").alias("sketch")).select("node", "size", "sketch.*")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     open_marks = scratch.save(placed.join(split, "signature"), "open")
     blocks = (open_marks.join(open_marks.groupBy("node").agg(F.collect_set("signature").alias("others")), "node")
-              .withColumn("band", F.col("signature").bitwiseAND((1 << BAND_BITS) - 1).cast("int"))
-              .join(drawn, ["node", "band"])
+              .join(drawn, "node")
               .withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .groupBy("signature", "band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-              .agg(F.collect_list(F.struct("node", "component", "size", "others", "bytes")).alias("rows")))
+              .groupBy("signature", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+              .agg(F.collect_list(F.struct("node", "component", "size", "others", "sketch")).alias("rows")))
     crossing = scratch.save(
         blocks.select("signature", "rows").mapInArrow(_across(percent), "a long, b long").distinct()
                 .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "crossing")
     more = scratch.save(_linked(crossing, features, percent), "more")
     whole = components(links.unionByName(more), scratch, "whole")
-    scratch.drop("members", "features", "links", "placed", "open", "crossing", "more")
+    scratch.drop("one", "members", "features", "near", "links", "placed", "open", "crossing", "more")
 
     labelled = (sets.select("id", "size", F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("node")).alias("node"))
                 .join(whole, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))

@@ -9,6 +9,7 @@ One of these subsets has the same features in both sets, so no similar pair is m
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import combinations
 
 import numpy as np
@@ -92,17 +93,24 @@ def signatures(features: np.ndarray, offsets: np.ndarray, percent: int) -> tuple
     return np.concatenate(found), np.concatenate(owners)
 
 
-def sketches(features: np.ndarray, offsets: np.ndarray, percent: int):
-    """Yield (set, band, sketch): one byte for each of many partitions.
+def sketch(features: np.ndarray) -> bytes:
+    """Features of a set in each of many equal parts of their domain, modulo 256.
 
-    Each byte that differs stands for at least one differing feature, so sets of a band are not
-    similar when their sketches differ in more bytes than similar sets can in features.
+    The parts are a power of two, about one for each feature or two.
     """
-    for sets, band in bands(np.diff(offsets), percent):
-        differ = most_different(band, percent)
-        sets, band, differ = sets[differ > 0], band[differ > 0], differ[differ > 0]
-        if len(sets):
-            base, sums, _ = _cells(features, offsets, sets, differ * 8)
-            content = mix(sums).astype(np.uint8)
-            for i, s in enumerate(sets):
-                yield int(s), int(band[i]), content[base[i]:base[i + 1]].tobytes()
+    bits = max(int(len(features)).bit_length() - 1, 0)
+    cells = (features >> np.uint64(32)) >> np.uint64(32 - bits)
+    return np.bincount(cells.astype(np.int64), minlength=1 << bits).astype(np.uint8).tobytes()
+
+
+def folded(sketches: Iterable[bytes]) -> np.ndarray:
+    """Sketches as rows of equal length, that of the shortest."""
+    rows = [np.frombuffer(x, np.uint8) for x in sketches]
+    length = min(map(len, rows))
+    return np.stack([x if len(x) == length else x.reshape(length, -1).sum(axis=1, dtype=np.uint8) for x in rows])
+
+
+def difference(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Least number of features in which the sets of folded sketches differ from a first one."""
+    apart = np.atleast_2d(others) - one
+    return np.minimum(apart, -apart).sum(axis=1, dtype=np.int64)
