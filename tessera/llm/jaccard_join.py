@@ -5,8 +5,9 @@ cost one row. A node with more shingles of its own than a similar pair can diffe
 partner; a fixed part of the shingle domain is enough to tell for most. Of the others, those that
 share a partition signature (``part_enum``) are candidates:
 
-1. each signature's nodes are compared with one of them, its centre, by byte sketches and then exactly;
-2. the links found contract the nodes into components;
+1. each signature's nodes are compared with one of them, its centre, by byte sketches;
+2. each node is compared exactly with the least centre left, then with those centres that the links
+   found so far have not joined to it; links contract the nodes into components;
 3. where a signature still joins several components, the nodes are compared across them, in
    blocks of bounded size, first by byte sketches and then exactly.
 
@@ -33,6 +34,8 @@ from tessera.sources.tables import read_table
 
 #: Nodes of a signature that one task compares with as many others.
 BLOCK = 512
+#: Smallest signatures of a node that go with it, to name most pairs that share several only once.
+LEADING = 16
 #: Part of the shingle domain searched for shingles of one node alone, as a multiple of the
 #: share of its shingles in which a node may differ from a similar one.
 SEARCHED = 1.5
@@ -120,7 +123,7 @@ def _possible(percent: int):
 def _across(percent: int):
     """Pairs of a block's nodes in different components whose sketches allow a link.
 
-    A pair that shares several signatures is only named under the smallest.
+    A pair is not named again where both nodes' leading signatures share a smaller one.
     """
     def run(batches):
         for batch in batches:
@@ -139,7 +142,7 @@ def _across(percent: int):
                 for i in range(int((part != main).sum())):
                     near = difference(drawn[i], drawn[i + 1:]) <= _most_different(size[i + 1:], size[i], percent)
                     hits = np.flatnonzero(near & (part[i + 1:] != part[i])) + i + 1
-                    hits = hits[[min(others[i] & others[j]) == signature for j in hits]] if len(hits) else hits
+                    hits = hits[[min(others[i] & others[j], default=signature) >= signature for j in hits]] if len(hits) else hits
                     left.append(np.full(len(hits), node[i]))
                     right.append(node[hits])
             a, b = np.concatenate(left), np.concatenate(right)
@@ -191,18 +194,24 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80,
     near = scratch.save(
         stars.join(drawn.toDF("a", "size_a", "sketch_a"), "a").join(drawn.toDF("b", "size_b", "sketch_b"), "b")
         .mapInArrow(_possible(percent), "a long, b long"), "near")
-    links = scratch.save(_linked(near, features, percent), "links")
+    first = scratch.save(_linked(near.groupBy("b").agg(F.min("a").alias("a")), features, percent), "first")
+    joined = components(first, scratch, "joined")
+    apart = (near.join(joined.toDF("a", "part_a"), "a", "left").join(joined.toDF("b", "part_b"), "b", "left")
+             .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b"))
+    links = scratch.save(first.unionByName(_linked(apart, features, percent)), "links")
     parts = components(links, scratch, "parts")
 
     placed = scratch.save(
         members.join(parts, "node", "left")
         .select("signature", "node", F.coalesce("component", "node").alias("component")), "placed")
+    # Of two nodes, one is the centre, so they have been compared.
     split = (placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"),
                                              F.count("*").alias("n"))
-             .where("x < y").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+             .where("x < y and n > 2").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     open_marks = scratch.save(placed.join(split, "signature"), "open")
-    blocks = (open_marks.join(open_marks.groupBy("node").agg(F.collect_set("signature").alias("others")), "node")
+    blocks = (open_marks.join(open_marks.groupBy("node").agg(
+        F.slice(F.sort_array(F.collect_set("signature")), 1, LEADING).alias("others")), "node")
               .join(drawn, "node")
               .withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -213,7 +222,7 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80,
                 .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "crossing")
     more = scratch.save(_linked(crossing, features, percent), "more")
     whole = components(links.unionByName(more), scratch, "whole")
-    scratch.drop("one", "members", "features", "near", "links", "placed", "open", "crossing", "more")
+    scratch.drop("one", "members", "features", "near", "first", "links", "placed", "open", "crossing", "more")
 
     labelled = (sets.select("id", "size", F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("node")).alias("node"))
                 .join(whole, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))
