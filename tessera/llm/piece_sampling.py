@@ -30,7 +30,7 @@ from tessera.llm.words import _BYTE_STEP, _sized, mix, slices
 from tessera.sources.tables import read_table
 
 #: Bytes of text segmented together; more texts share more words.
-SLICE = 3 << 20
+SLICE = 5 << 19
 #: Bytes of distinct words whose lattice is worked out at once, small enough for a processor's cache.
 PART = 1 << 16
 FILTER_BITS = 20
@@ -261,6 +261,7 @@ def segmentations(texts: list[bytes], seeds: np.ndarray, index: _Index, k: int)
     lengths = (ends - starts)[which]
     kind_ends = np.cumsum(lengths)
     picked = np.repeat(starts[which] - (kind_ends - lengths), lengths) + np.arange(kind_ends[-1])
+    del sums, inverse, cut
     lattice = index.lattice(data[picked], kind_ends - lengths, kind_ends)
     origin = lattice.starts[unit_kind]
     bounds = np.searchsorted(starts, np.concatenate([heads, [len(data)]]))
@@ -322,26 +323,30 @@ def segmentations(texts: list[bytes], seeds: np.ndarray, index: _Index, k: int)
 SAMPLES = "array<struct<ids:array<int>,log_probability:double,inclusion:double>>"
 
 
+def _answer(texts: pa.Array, seeds: np.ndarray, index: _Index, k: int) -> pa.Array:
+    """Samples of each text as an Arrow column."""
+    found = segmentations([(t or "").encode() for t in texts.to_pylist()], seeds, index, k)
+    found = [samples if t else [] for t, samples in zip(texts.is_valid().to_pylist(), found, strict=True)]
+    flat = [s for samples in found for s in samples]
+    ids = pa.ListArray.from_arrays(
+        pa.array(np.cumsum([0, *(len(s[0]) for s in flat)]).astype(np.int32)),
+        pa.array(np.concatenate([np.zeros(0, np.int32), *(s[0] for s in flat)], dtype=np.int32, casting="unsafe")))
+    rows = pa.StructArray.from_arrays(
+        [ids, pa.array([s[1] for s in flat], pa.float64()), pa.array([s[2] for s in flat], pa.float64())],
+        ["ids", "log_probability", "inclusion"])
+    ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends, mask=np.array([*texts.is_null().to_pylist(), False])), rows)
+
+
 def _sampled(vocabulary: Vocabulary, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Index(vocabulary)
         for batch in batches:
             seeds = batch.column("seed").to_numpy().view(np.uint64)
             for at, part in slices(batch.column("text"), SLICE):
-                texts = part.to_pylist()
-                found = segmentations([(t or "").encode() for t in texts], seeds[at:at + len(texts)], index, k)
-                found = [[] if t is None else samples for t, samples in zip(texts, found, strict=True)]
-                flat = [s for samples in found for s in samples]
-                ids = pa.ListArray.from_arrays(
-                    pa.array(np.cumsum([0, *(len(s[0]) for s in flat)]).astype(np.int32)),
-                    pa.array(np.concatenate([np.zeros(0, int), *(s[0] for s in flat)]).astype(np.int32)))
-                rows = pa.StructArray.from_arrays(
-                    [ids, pa.array([s[1] for s in flat], pa.float64()), pa.array([s[2] for s in flat], pa.float64())],
-                    ["ids", "log_probability", "inclusion"])
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(ends, mask=np.array([*(t is None for t in texts), False])), rows)
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, len(texts)), lists], ["id", "samples"])
+                # Nothing of one slice is held while the next is worked out.
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(at, len(part)), _answer(part, seeds[at:at + len(part)], index, k)], ["id", "samples"])
     return run
 
 
