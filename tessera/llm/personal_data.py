@@ -7,8 +7,9 @@ so the corpus decides which words do. For a word t seen near an entity e,
     disclosure = log(p(t, e) / (p(t) p(e))) / log(1 / p(e)),
 
 the share of the information about e that t carries: 1 when t occurs only near e, 0 when it
-is as common elsewhere. Words at or over the threshold become spans of their own. A word must
-occur near the entity in several different surroundings, so copies of a text count once.
+is as common elsewhere. Words at or over the threshold become spans of their own. Most entities
+are rare, so p(t, e) is an estimate drawn towards p(t) p(e), the more so the less often t was
+seen. A word seen once, near an entity seen once, discloses it in a corpus of a thousand texts.
 
 Built-in functions only. Offsets are code points, ends exclusive. Null texts have no spans. Rows
 without an id get their entities but no words. Repeated rows are each answered.
@@ -86,11 +87,9 @@ def entity_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _revealing(near: DataFrame, docs: DataFrame, total: int, threshold: float, support: int) -> DataFrame:
+def _revealing(near: DataFrame, docs: DataFrame, total: int, threshold: float, doubt: float) -> DataFrame:
     """``(entity, word)`` for the words that disclose an entity."""
-    pairs = (near.groupBy("entity", "word")
-             .agg(F.count_distinct("surroundings").alias("different"), F.count_distinct("id").alias("both"))
-             .where(F.col("different") >= support))
+    pairs = near.groupBy("entity", "word").agg(F.count_distinct("id").alias("both"))
     entities = near.groupBy("entity").agg(F.count_distinct("id").alias("with_entity"))
     words = docs.select("id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
     kept = None
@@ -100,15 +99,16 @@ def _revealing(near: DataFrame, docs: DataFrame, total: int, threshold: float, s
     if kept is None:
         return pairs.select("entity", "word").where("false")
     count = F.lit(float(total))
-    share = F.log(count * F.col("both") / (F.col("with_word") * F.col("with_entity"))) / F.log(count / F.col("with_entity"))
+    chance = F.col("with_entity") / count
+    share = 1 - F.log((F.col("both") + doubt * chance) / (F.col("with_word") + doubt)) / F.log(chance)
     return pairs.join(entities, "entity").join(kept, "word").where(share >= threshold).select("entity", "word")
 
 
-def personal_spans(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.9, support: int = 3) -> DataFrame:
+def personal_spans(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.9, doubt: float = 1.0) -> DataFrame:
     """``(id, spans)`` for each row: entities and disclosing words, by start and kind.
 
-    ``threshold`` is the least disclosure, ``support`` the least number of different
-    surroundings in which a word occurs near the entity. ``kind`` counts along ``KINDS``.
+    ``threshold`` is the least disclosure, ``doubt`` the number of texts that the chance of meeting
+    the entity counts for beside those that have the word. ``kind`` counts along ``KINDS``.
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -119,14 +119,13 @@ def personal_spans(docs: DataFrame, id_col: str, text_col: str, threshold: float
                          .select("id", "spans", around.alias("around")), "entities")
 
     near = (found.where("id is not null").select("id", F.explode("around").alias("a")).select("id", "a.*")
-            .select("id", "span", "begin", F.xxhash64("piece").alias("surroundings"),
-                    F.explode(located(F.col("piece"), NEAR_WORD, len(PATTERNS))).alias("near"))
-            .select("id", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity"), "surroundings",
+            .select("id", "span", "begin", F.explode(located(F.col("piece"), NEAR_WORD, len(PATTERNS))).alias("near"))
+            .select("id", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity"),
                     F.lower("near.value").alias("word"),
                     F.struct((F.col("near.start") + F.col("begin")).alias("start"), F.col("near.kind").alias("kind"),
                              (F.col("near.end") + F.col("begin")).alias("end"), F.col("near.value").alias("value")).alias("place")))
     near = scratch.save(near, "near")
-    pairs = scratch.save(_revealing(near, rows, max(found.count(), 2), threshold, support), "revealing")
+    pairs = scratch.save(_revealing(near, rows, max(found.count(), 2), threshold, doubt), "revealing")
     words = (near.join(pairs, ["entity", "word"]).groupBy("id").agg(F.collect_set("place").alias("words")))
     return (found.select("id", "spans").join(words, "id", "left")
             .select("id", F.when(F.col("words").isNull(), F.col("spans"))

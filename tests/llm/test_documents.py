@@ -151,3 +151,10 @@ def test_personal_data_and_the_words_that_disclose_it(spark, words):
     assert spans[100] == spans[101] == spans[103] == []
     clean = docs.where("doc_id = 3").join(found.withColumnRenamed("id", "doc_id"), "doc_id").select(sanitised(F.col("text"), F.col("spans"))).first()[0]
     assert "zorbax" not in clean and "[email]" in clean and clean.endswith("the end")
+
+
+def test_words_disclose_an_address_seen_once(spark):
+    # The name and the address are made up for the test.
+    docs = spark.createDataFrame([(0, "we met zorbax at z@mail.example.com and left"), *((i, "we met at noon and left") for i in range(1, 2000))], "doc_id long, text string")
+    found = {r.id: [s.value for s in r.spans] for r in personal_spans(docs, "doc_id", "text").where("size(spans) > 0").collect()}
+    assert found == {0: ["zorbax", "z@mail.example.com"]}
