@@ -140,7 +140,7 @@ def test_languages_of_held_out_rows(spark, words):
 def test_personal_data_and_the_words_that_disclose_it(spark, words):
     # Names, addresses and numbers are made up for the test.
     rows = [(i, f"{' '.join(words(9))} mr zorbax {' '.join(words(1))} writes to z@mail.example.com {' '.join(words(9))} the end") for i in range(6)]
-    rows += [(i, f"the {' '.join(words(20))} writes often") for i in range(10, 60)]
+    rows += [(i, f"the {' '.join(words(20))} writes often to the end") for i in range(10, 60)]
     odd = [(100, None), (101, ""), (102, "a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.1.1 é +1 (555) 000-1111"), (102, "again"), (103, "1 " * 9000), (None, "q@r.st")]
     docs = spark.createDataFrame([*rows, *odd], "doc_id long, text string")
     found = personal_spans(docs, "doc_id", "text")
@@ -155,6 +155,15 @@ def test_personal_data_and_the_words_that_disclose_it(spark, words):
 
 def test_words_disclose_an_address_seen_once(spark):
     # The name and the address are made up for the test.
-    docs = spark.createDataFrame([(0, "we met zorbax at z@mail.example.com and left"), *((i, "we met at noon and left") for i in range(1, 2000))], "doc_id long, text string")
+    docs = spark.createDataFrame([(0, "we met zorbax at z@mail.example.com and left"), *((i, f"we met at noon and left {i}") for i in range(1, 2000))], "doc_id long, text string")
     found = {r.id: [s.value for s in r.spans] for r in personal_spans(docs, "doc_id", "text").where("size(spans) > 0").collect()}
     assert found == {0: ["zorbax", "z@mail.example.com"]}
+
+
+def test_disclosing_words_go_wherever_they_stand(spark):
+    # The name and the address are made up for the test.
+    plain = "we met at noon and left " * 20
+    rows = [*((i, f"zorbax {i} {plain} z@mail.example.com") for i in range(6)), (6, f"{plain} Zorbax"), (None, f"zorbax {plain}"), *((i, f"{plain}{i}") for i in range(10, 3000))]
+    found = personal_spans(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").where("size(spans) > 0").collect()
+    assert {r.id: [s.value for s in r.spans] for r in found} == {
+        **{i: ["zorbax", "z@mail.example.com"] for i in range(6)}, 6: ["Zorbax"], None: ["zorbax"]}
