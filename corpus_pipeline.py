@@ -47,11 +47,10 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Generalise personal data to its kind and remove the words that disclose it."""
-    spans = (personal_data.personal_spans(docs, "doc_id", "text").where("id is not null and size(spans) > 0")
-             .dropDuplicates(["id"]).select(F.col("id").alias("doc_id"), F.col("spans").alias("personal_spans")))
-    text = F.when(F.col("personal_spans").isNotNull(), personal_data.sanitised(F.col("text"), F.col("personal_spans"))).otherwise(F.col("text"))
-    size = F.when(F.col("personal_spans").isNotNull(), F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return docs.join(spans, "doc_id", "left").withColumn("text", text).withColumn("n_chars", size).select(docs.columns)
+    found = personal_data.with_personal_spans(docs, "text").select("doc.*", F.col("spans").alias("personal_spans"))
+    size = F.when(F.size("personal_spans") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+    return (found.withColumn("text", personal_data.sanitised(F.col("text"), F.col("personal_spans")))
+            .withColumn("n_chars", size).select(docs.columns))
 
 
 def segmented(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,12 @@ def test_empty_tables_pass_through(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_personal_data_goes_from_rows_without_an_id_of_their_own(spark):
+    # The addresses are made up for the test.
+    rows = [(None, "write to a@mail.example.com", 27), (None, None, None), (1, "b@mail.example.com is mine", 26), (1, "so mine is b@mail.example.com", 29), (2, "none", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = corpus_pipeline.without_personal_data(spark, docs, "")
+    assert sorted(map(str, found.collect())) == sorted(map(str, spark.createDataFrame([
+        (None, "write to [email]", 16), (None, None, None), (1, "[email] is mine", 15), (1, "so mine is [email]", 18), (2, "none", 4)], docs.schema).collect()))
