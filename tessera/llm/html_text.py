@@ -37,24 +37,25 @@ BLOCKS = APART | frozenset(
 CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "thead": ({"thead", "tbody", "tfoot", "tr"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "tr"}, {"table"}),
-    "tfoot": ({"thead", "tbody", "tfoot", "tr"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
+    "thead": ({"thead", "tbody", "tfoot"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot"}, {"table"}),
+    "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
 #: A wider cell does not widen its column.
 WIDEST = 60
 
 
 class Element:
-    __slots__ = ("tag", "lines", "inline", "cells", "rows", "count", "pre")
+    __slots__ = ("tag", "lines", "inline", "cells", "rows", "count", "pre", "unseen")
 
-    def __init__(self, tag: str, above: Element | None):
+    def __init__(self, tag: str, above: Element | None, hidden: bool = False):
         self.tag = tag
+        self.unseen = hidden or tag in UNSEEN
         self.cells: list[list[str]] = []
         self.rows: list[list[list[str]]] = []
         self.count = 0
         self.pre = tag == "pre" or bool(above and above.pre)
         # Inline elements write into the block they are in.
-        self.lines, self.inline = ([], []) if above is None or tag in BLOCKS or tag in UNSEEN else (above.lines, above.inline)
+        self.lines, self.inline = ([], []) if above is None or tag in BLOCKS or self.unseen else (above.lines, above.inline)
 
     def end_line(self) -> None:
         text = "".join(self.inline)
@@ -100,24 +101,23 @@ class Page:
     def start(self, tag: str, hidden: bool) -> None:
         if tag in BLOCKS and self.names.get("p") and tag not in ("option", "summary", "legend"):
             self.end({"p"}, {"td", "th", "table", "li", "div"} - {tag})
+        if tag in ("thead", "tbody", "tfoot"):
+            self.end({"tr"}, {"table"})
         if tag in CLOSES:
             self.end(*CLOSES[tag])
         if tag in ("td", "th") and self.open[-1].tag != "tr":
             self.start("tr", False)
         if tag in BLOCKS:
             self.open[-1].end_line()
-        self.open.append(Element("template" if hidden else tag, self.open[-1]))
-        self.names[self.open[-1].tag] = self.names.get(self.open[-1].tag, 0) + 1
-        if hidden:
-            self.open[-1].rows = [[[tag]]]  # what its end tag is called
+        self.open.append(Element(tag, self.open[-1], hidden))
+        self.names[tag] = self.names.get(tag, 0) + 1
 
     def end(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost of these elements and all in it, unless it is outside of ``within``."""
-        if not any(self.names.get(t) for t in tags) and not self.names.get("template"):
+        if not any(self.names.get(t) for t in tags):
             return
         for i in range(len(self.open) - 1, 0, -1):
-            element = self.open[i]
-            name = element.rows[0][0][0] if element.tag == "template" and element.rows else element.tag
+            name = self.open[i].tag
             if name in tags:
                 while len(self.open) > i:
                     self.close()
@@ -129,7 +129,7 @@ class Page:
         done = self.open.pop()
         self.names[done.tag] -= 1
         above, tag = self.open[-1], done.tag
-        if tag in UNSEEN or done.lines is above.lines:
+        if done.unseen or done.lines is above.lines:
             return
         done.end_line()
         # Containers keep the blank lines at their edges; cells and items start and end with text.
@@ -138,10 +138,11 @@ class Page:
             above.cells.append(lines)
             return
         if tag == "tr":
-            table = next((e for e in reversed(self.open) if e.tag == "table"), None)
-            if table:
-                table.rows.append(done.cells)
-                return
+            for element in reversed(self.open):
+                if element.tag == "table":
+                    element.rows.append(done.cells)
+                if element.tag == "table" or element.unseen:
+                    return
             lines = _aligned([done.cells]) + lines
         above.end_line()
         if tag == "table":

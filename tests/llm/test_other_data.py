@@ -61,6 +61,12 @@ def test_visible_text_is_laid_out():
     assert visible_text("") == "" and visible_text("<div>" * 5000 + "x") == "x" and visible_text('<a b="') == ""
 
 
+def test_hidden_elements_end_like_others():
+    assert visible_text("<div><p hidden>x<h1>Title</h1><p>text</div>") == "Title\n\ntext"
+    assert visible_text("<table><tr hidden><td>a<td>b<tr><td>c</table>") == "c"
+    assert visible_text("<table><tbody hidden><tr><td>a<tbody><tr><td>b</table>") == "b"
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "<p>x", "u"), (2, "<p>x", "u"), (None, "", "u")], "page_id long, html string, text string")
     assert sorted(map(str, extract_text(pages, "page_id", "html").toPandas()["text"])) == ["", "None", "x", "x"]
