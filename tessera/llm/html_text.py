@@ -29,7 +29,12 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
-UNSEEN = frozenset("head script style template title noscript iframe noembed noframes object audio video canvas datalist select svg math".split())
+UNSEEN = frozenset("head script style template title noscript iframe noembed noframes object audio video canvas datalist select".split())
+#: Parts of drawings and formulas that are not shown.
+UNSEEN_DRAWN = frozenset("title desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())
+#: What stands directly in these is shown before the table, unless it is a part of the table.
+LOOSE = frozenset("table thead tbody tfoot tr".split())
+PARTS = frozenset("caption colgroup thead tbody tfoot tr td th".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 BLOCKS = APART | frozenset(
     "html body div section article aside main nav header footer address form li dt dd tr td th caption details summary figcaption legend option".split())
@@ -45,11 +50,13 @@ WIDEST = 60
 
 
 class Element:
-    __slots__ = ("tag", "lines", "inline", "cells", "rows", "count", "pre", "unseen")
+    __slots__ = ("tag", "lines", "inline", "cells", "rows", "count", "pre", "unseen", "drawn")
 
     def __init__(self, tag: str, above: Element | None, hidden: bool = False):
         self.tag = tag
-        self.unseen = hidden or tag in UNSEEN
+        # Drawings and formulas, but for pieces of a page within them.
+        self.drawn = tag in ("svg", "math") or bool(above and above.drawn and above.tag != "foreignobject")
+        self.unseen = hidden or tag in UNSEEN or self.drawn and tag in UNSEEN_DRAWN
         self.cells: list[list[str]] = []
         self.rows: list[list[list[str]]] = []
         self.count = 0
@@ -98,6 +105,17 @@ class Page:
         self.open = [Element("html", None)]
         self.names: dict[str, int] = {}
 
+    def home(self) -> Element:
+        """The innermost open element that can hold text."""
+        i = len(self.open) - 1
+        while self.open[i].tag in LOOSE:
+            while i and self.open[i].tag != "table":
+                i -= 1
+            if not i:
+                return self.open[-1]  # a row without a table
+            i -= 1
+        return self.open[i]
+
     def start(self, tag: str, hidden: bool) -> None:
         if tag in BLOCKS and self.names.get("p") and tag not in ("option", "summary", "legend"):
             self.end({"p"}, {"td", "th", "table", "li", "div"} - {tag})
@@ -105,11 +123,19 @@ class Page:
             self.end({"tr"}, {"table"})
         if tag in CLOSES:
             self.end(*CLOSES[tag])
-        if tag in ("td", "th") and self.open[-1].tag != "tr":
-            self.start("tr", False)
+        if tag in ("td", "th"):
+            row = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in ("tr", "table")), 0)
+            if self.open[row].tag == "tr":
+                while len(self.open) > row + 1:
+                    self.close()
+            else:
+                self.start("tr", False)
+        elif tag == "table" and self.open[-1].tag in LOOSE:
+            self.end({"table"}, set())
+        above = self.open[-1] if tag in PARTS else self.home()
         if tag in BLOCKS:
-            self.open[-1].end_line()
-        self.open.append(Element(tag, self.open[-1], hidden))
+            above.end_line()
+        self.open.append(Element(tag, above, hidden))
         self.names[tag] = self.names.get(tag, 0) + 1
 
     def end(self, tags: set[str], within: set[str]) -> None:
@@ -128,7 +154,7 @@ class Page:
     def close(self) -> None:
         done = self.open.pop()
         self.names[done.tag] -= 1
-        above, tag = self.open[-1], done.tag
+        above, tag = self.open[-1] if done.tag in PARTS else self.home(), done.tag
         if done.unseen or done.lines is above.lines:
             return
         done.end_line()
@@ -157,7 +183,10 @@ class Page:
         above.lines.extend(["", *lines, ""] if apart and lines else lines)
 
     def text(self, text: str) -> None:
-        if text:
+        if text and self.open[-1].tag in LOOSE:
+            if text.strip():
+                self.home().inline.append(unescape(text))
+        elif text:
             self.open[-1].inline.append(unescape(text) if "&" in text else text)
 
 
@@ -188,14 +217,16 @@ def visible_text(html: str) -> str:
                 page.open[-1].end_line()
             page.end({tag}, {"td", "th", "table"} - {tag} if tag not in ("tr", "tbody", "thead", "tfoot", "table") else {"table"} - {tag})
         elif tag == "br":
-            if page.open[-1].pre:
-                page.open[-1].inline.append("\n")
+            if page.home().pre:
+                page.home().inline.append("\n")
             else:
-                page.open[-1].end_line()
+                page.home().end_line()
         elif tag == "hr":
-            page.open[-1].end_line()
-            page.open[-1].lines.append("")
-        elif tag not in VOID:
+            page.home().end_line()
+            page.home().lines.append("")
+        elif tag not in VOID and not (token[3].endswith("/>") and (tag in ("svg", "math") or page.home().drawn)):
+            if tag == "text" and page.home().drawn:
+                page.text(" ")  # labels stand apart
             page.start(tag, _hidden(token[3]))
             if tag in RAW:
                 ending = re.compile(f"</{re.escape(tag)}(?=[\\s/>])", re.IGNORECASE).search(html, at)

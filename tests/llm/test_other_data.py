@@ -67,6 +67,13 @@ def test_hidden_elements_end_like_others():
     assert visible_text("<table><tbody hidden><tr><td>a<tbody><tr><td>b</table>") == "b"
 
 
+def test_text_beside_cells_and_in_drawings_is_visible():
+    assert visible_text("a<table><tr>loose <b>text</b><td>c<td>d<tr><div>e</div><td>f</table>g") == "a\nloose text\ne\n\nc  d\nf\n\ng"
+    assert visible_text("<table><tr><td>a<tr><table><tr><td>b</table>c") == "a\n\nb\n\nc"
+    assert visible_text("<svg><title/><desc>no</desc><text>up</text><path/><text>down</text></svg>") == "up down"
+    assert visible_text("so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>.") == "so x=1."
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "<p>x", "u"), (2, "<p>x", "u"), (None, "", "u")], "page_id long, html string, text string")
     assert sorted(map(str, extract_text(pages, "page_id", "html").toPandas()["text"])) == ["", "None", "x", "x"]
