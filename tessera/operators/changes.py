@@ -149,8 +149,7 @@ def current(history_df: DataFrame, spec: ChangeSpec | None = None) -> DataFrame:
     return history_df.where(F.col(end_col).isNull())
 
 
-def dropped_by_key_rules(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Counts of change rows that cannot be applied (NULL key or sequence)."""
-    return changes.agg(
-        F.count_if(~_has_key_and_sequence(spec)).alias("unapplied_rows"),
-        F.count(F.lit(1)).alias("rows"))
+def applicable(spec: ChangeSpec) -> dict[str, str]:
+    """Rules that change rows must keep to be applied: the table's own, a known key and change value."""
+    known = " AND ".join(f"{key} IS NOT NULL" for key in spec.keys)
+    return spec.rules | {"known key": known, "known change value": f"{spec.sequence} IS NOT NULL"}

@@ -12,8 +12,6 @@ key holding many rows is combined on the map side before the shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,25 +24,3 @@ def first_seen(df: DataFrame, keys: list[str] | tuple[str, ...], stamp: str) ->
     out = df.groupBy(*keys).agg(picked)
     return out.select(*[(F.col(c) if c in keys else F.col(f"_f.{c}")).alias(c)
                         for c in df.columns])
-
-
-def not_yet_kept(candidates: DataFrame, kept: DataFrame | None,
-                 keys: list[str] | tuple[str, ...]) -> DataFrame:
-    """Candidates whose key (null-safe) is not among the kept rows' keys.
-
-    Only the kept keys that the candidates touch are looked up: the candidate keys
-    go through a semi join first, so the anti join's build side is bounded by the
-    batch rather than by the whole kept table.
-    """
-    if kept is None:
-        return candidates
-    keys = list(keys)
-    cand_keys = candidates.select(*keys).distinct()
-    k = kept.select(*keys).alias("k")
-    c = cand_keys.alias("c")
-    same = reduce(lambda a, b: a & b, [F.col(f"k.{x}").eqNullSafe(F.col(f"c.{x}")) for x in keys])
-    touched = k.join(c, same, "left_semi")
-    t = touched.alias("t")
-    cand = candidates.alias("n")
-    same2 = reduce(lambda a, b: a & b, [F.col(f"n.{x}").eqNullSafe(F.col(f"t.{x}")) for x in keys])
-    return cand.join(t, same2, "left_anti").select(*[F.col(f"n.{x}") for x in candidates.columns])

@@ -439,8 +439,8 @@ SELECT stream_id, user_id, track_id, date_key, listen_duration, stream_timestamp
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY stream_id
-    ORDER BY landed_at, user_id NULLS FIRST, track_id NULLS FIRST, date_key NULLS FIRST,
-             listen_duration NULLS FIRST, stream_timestamp NULLS FIRST) AS rn
+    ORDER BY landed_at, user_id::VARCHAR NULLS FIRST, track_id::VARCHAR NULLS FIRST, date_key::VARCHAR NULLS FIRST,
+             listen_duration::VARCHAR NULLS FIRST, stream_timestamp NULLS FIRST) AS rn
   FROM fact_streams) WHERE rn = 1"""
 
 STAGED_USERS = FIRST_SEEN_USERS.replace(

@@ -45,6 +45,13 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder that this process wrote its final name, in one step where the store can."""
+    fs, p = _fs_path(spark, path)
+    if not fs.rename(p, _fs_path(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small control file (a mark or a stored schema) with ``text``.
 

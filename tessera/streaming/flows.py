@@ -1,18 +1,18 @@
-"""Structured Streaming flows from bronze runs to silver and gold.
-
-Every flow reads each new bronze run file exactly once (the file source's log in the
-checkpoint), runs either once over what is new (``availableNow``) or continuously
-on a processing-time trigger, and restarts from its checkpoint.
-
-* :func:`copy_flow` - stateless cleaning into an append-only Parquet table through
-  the file sink, whose commit log makes the output exactly-once.
-* :func:`first_seen_flow` - keeps the first row ever landed per key. Within a
-  micro-batch the row with the smallest landing stamp wins; across batches the
-  target itself remembers the kept keys, looked up only for the batch's keys.
-* :func:`dedup_flow` - Spark's streaming deduplication with state in the state store,
-  for inputs whose rows per key are interchangeable.
-* :func:`rules_flow` - a staging step: rows failing a quality rule are dropped and
-  counted per rule and batch.
+"""Structured Streaming flows from bronze runs to silver, staging and gold.
+
+Every flow reads each new file exactly once (the file source's log in the checkpoint),
+runs either once over what is new (``availableNow``) or continuously on a
+processing-time trigger, and restarts from its checkpoint. Flows up to staging publish each
+batch's files once, whatever was tried again: through the commit log of the file sink, which
+the next flow reads, or by renaming a finished folder that a replay then leaves alone. So a
+replayed batch never reaches the next flow twice.
+
+* :func:`copy_flow` - stateless cleaning into an append-only table.
+* :func:`first_seen_flow` - keeps the first row ever landed per key. The state store
+  remembers what is kept; no table is searched.
+* :func:`dedup_flow` - Spark's streaming deduplication, for inputs whose rows per key are
+  interchangeable.
+* :func:`rules_flow` - a staging step: rows failing a quality rule are set apart.
 * :func:`change_flow` - type 1 / type 2 upserts into a :class:`KeyedTable`.
 """
 
@@ -21,14 +21,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators import dedup, quality
+from tessera.operators import quality
 from tessera.streaming.sinks import BatchPartitionedTable, KeyedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+#: Columns that staging adds: whether a row keeps all rules (a partition), and which it breaks.
+ACCEPTED, BROKEN = "accepted", "broken_rules"
+
 
 def file_stream(spark: SparkSession, bronze_dir: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -77,14 +81,30 @@ def copy_flow(stream: DataFrame, transform: Transform, path: str, checkpoint: st
 def first_seen_flow(stream: DataFrame, transform: Transform, keys: list[str], stamp: str,
                     target: BatchPartitionedTable, checkpoint: str,
                     trigger: str | None = None) -> StreamingQuery:
-    """Keep the first landed row per key, across micro-batches and restarts."""
+    """Keep the first landed row per key (NULL is a key), across micro-batches and restarts.
+
+    A streaming aggregation holds, per key, the least ``(batch time, stamp, values)``. A batch puts
+    out the keys it has touched; those whose row is from this very batch are new. Of rows with one
+    stamp, the least by its values as text is kept. Values are held as text, so later runs may add
+    columns at the end. The state grows with the kept keys, in as many parts as the first start set.
+    """
+    stream.sparkSession.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    rows = transform(stream)
+    values = [f for f in rows.schema.fields if f.name not in (*keys, stamp)]
+    texts = F.array(*[F.col(f.name).cast("string") for f in values]).cast("array<string>")
+    # Constant within a batch and kept in its log, so a replay sees the same time.
+    timed = rows.select(*keys, F.current_timestamp().alias("_batch"), F.col(stamp).alias("_stamp"), texts.alias("_values"))
+    kept = timed.groupBy(*keys).agg(F.min(F.struct("_batch", "_stamp", "_values")).alias("_first"), F.max("_batch").alias("_last"))
+    parts = {f.name: F.get("_first._values", F.lit(i)).cast(f.dataType) for i, f in enumerate(values)}
+    parts |= {stamp: F.col("_first._stamp")} | {k: F.col(k) for k in keys}
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        candidates = dedup.first_seen(transform(batch), keys, stamp)
-        fresh = dedup.not_yet_kept(candidates, target.before(batch_id, list(keys)), keys)
-        target.write_batch(fresh, batch_id)
+        new = batch.where("_first._batch = _last")
+        target.write_once(new.select(*[parts[c].alias(c) for c in rows.columns]), batch_id)
 
-    writer = (stream.writeStream.foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
+    writer = kept.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     query = _finish(_trigger(writer, trigger).start(), trigger)
     target.register()
     return query
@@ -109,26 +129,30 @@ def dedup_flow(stream: DataFrame, transform: Transform, keys: list[str], path: s
     return _finish(query, trigger)
 
 
-def rule_counts(batch: DataFrame, rules: quality.Rules, table_name: str) -> DataFrame:
-    return quality.rule_metrics(batch, rules, table_name)
+def rules_flow(stream: DataFrame, rules: quality.Rules, path: str, checkpoint: str,
+               trigger: str | None = None) -> StreamingQuery:
+    """Staging step: every row is stored once, apart by whether it keeps all rules.
 
+    Rejected rows stay with the names of the rules they break, so drops can be counted at any
+    time and a replayed batch cannot count them twice.
+    """
+    broken = F.array_compact(F.array(*[
+        F.when(~quality.rule_passes(predicate), F.lit(name)) for name, predicate in rules.items()]).cast("array<string>"))
+    staged = stream.withColumn(BROKEN, broken).withColumn(ACCEPTED, F.size(BROKEN) == 0)
+    writer = (staged.writeStream.format("parquet").outputMode("append").partitionBy(ACCEPTED)
+              .option("checkpointLocation", checkpoint).option("path", path))
+    return _finish(_trigger(writer, trigger).start(), trigger)
 
-def rules_flow(stream: DataFrame, rules: quality.Rules, table_name: str,
-               target: BatchPartitionedTable, metrics: BatchPartitionedTable,
-               checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Staging step: rows passing every rule go on; failures are counted per batch."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            metrics.write_batch(rule_counts(batch, rules, table_name), batch_id)
-            target.write_batch(quality.expect_all_or_drop(batch, rules), batch_id)
-        finally:
-            batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    query = _finish(_trigger(writer, trigger).start(), trigger)
-    target.register()
-    return query
+def staged_rows(staged: DataFrame) -> DataFrame:
+    """The rows of a staging table (read or streamed) that keep all rules, as they came."""
+    return staged.where(F.col(ACCEPTED).cast("boolean")).drop(ACCEPTED, BROKEN)
+
+
+def staged_counts(staged: DataFrame, rules: quality.Rules, table_name: str) -> DataFrame:
+    """``(table_name, rule_name, passed, failed)`` of a staging table, for each rule."""
+    kept = {name: f"NOT array_contains({BROKEN}, '{name}')" for name in rules}
+    return quality.rule_metrics(staged, kept, table_name)
 
 
 def change_flow(stream: DataFrame, transform: Transform, target: KeyedTable,
@@ -137,7 +161,7 @@ def change_flow(stream: DataFrame, transform: Transform, target: KeyedTable,
     """Apply each micro-batch of change rows to a type 1 / type 2 target.
 
     The target's rules are checked on the incoming rows (failures counted per batch
-    when ``metrics`` is given) and again on the rows entering the merge.
+    when ``metrics`` is given), and by the target on the rows it is about to store.
     """
     rules = target.spec.rules
 
@@ -146,9 +170,8 @@ def change_flow(stream: DataFrame, transform: Transform, target: KeyedTable,
         rows = transform(batch).persist()
         try:
             if rules and metrics is not None:
-                metrics.write_batch(rule_counts(rows, rules, target.spec.name), batch_id)
-            staged = quality.expect_all_or_drop(rows, rules)
-            target.upsert(quality.expect_all_or_drop(staged, rules), batch_id)
+                metrics.write_batch(quality.rule_metrics(rows, rules, target.spec.name), batch_id)
+            target.upsert(quality.expect_all_or_drop(rows, rules), batch_id)
         finally:
             rows.unpersist()
 

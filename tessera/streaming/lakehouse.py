@@ -4,14 +4,16 @@ A :class:`Lakehouse` names the folders of one deployment under a root:
 
 ``bronze/<table>/<run>/``     landed runs (written by the extract)
 ``silver/<table>/``           cleaned tables
+``staging/<table>/``          silver rows with the rules they break; gold takes those that break none
 ``gold/<table>/``             change-capture targets
 ``checkpoints/<flow>/``       one checkpoint per flow
 ``schemas/<table>/``          stored bronze schemas
 ``metrics/<flow>/``           rule failure counts per micro-batch
 
-Each ``silver_*`` / ``gold_*`` method runs one flow, once over what is new by
-default or continuously with ``trigger="10 seconds"``-style processing-time
-triggers. Methods return the streaming query; ``read_*`` methods read the results.
+Each flow runs once over what is new by default or continuously with
+``trigger="10 seconds"``-style processing-time triggers. Methods return the streaming query;
+``read_*`` methods read the results. ``refresh`` passes what has landed through silver and staging
+to gold, for all five tables.
 """
 
 from __future__ import annotations
@@ -19,14 +21,27 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.operators import changes, quality, reconcile
 from tessera.plans import layers
+from tessera.sources import extract, files
 from tessera.sources import schema as schemas
 from tessera.sources import tables
 from tessera.streaming import flows
-from tessera.streaming.sinks import BatchPartitionedTable, KeyedTable
+from tessera.streaming.sinks import BATCH_COL, BatchPartitionedTable, KeyedTable
+
+
+#: Per source table: the silver table that keeps all its rows, how it is cleaned, and the gold table.
+CHAINS = {
+    tables.USERS: ("user_changes", layers.clean_users, layers.USER_HISTORY),
+    tables.ARTISTS: ("artist_changes", layers.clean_artists, layers.ARTIST_HISTORY),
+    tables.TRACKS: ("tracks", layers.clean_tracks, layers.TRACK_HISTORY),
+    tables.DATES: ("dates", layers.clean_dates, layers.DATE_HISTORY),
+    tables.STREAMS: ("streams", layers.clean_streams, layers.STREAM_LATEST),
+}
 
 
 class Lakehouse:
@@ -99,22 +114,23 @@ class Lakehouse:
             layers.LANDED_AT, self._partitioned("silver", "streams_first_seen"),
             self.checkpoint("silver_streams_first_seen"), trigger)
 
-    def _copy(self, table: str, short: str, transform, trigger: str | None) -> StreamingQuery:
-        return flows.copy_flow(self.bronze_stream(table), transform, self.silver_path(short),
-                               self.checkpoint(f"silver_{short}"),
-                               self.table_name("silver", short), trigger)
+    def silver(self, table: str, trigger: str | None = None) -> StreamingQuery:
+        """All landed rows of a source table, cleaned."""
+        short, clean, _ = CHAINS[table]
+        query = flows.copy_flow(self.bronze_stream(table), clean, self.silver_path(short),
+                                self.checkpoint(f"silver_{short}"), self.table_name("silver", short), trigger)
+        self._add_new_columns("silver", short)
+        return query
 
     def silver_tracks(self, trigger: str | None = None) -> StreamingQuery:
         """Tracks: duration band added, hyphens in titles replaced; nothing dropped."""
-        query = self._copy(tables.TRACKS, "tracks", layers.clean_tracks, trigger)
-        self._add_new_columns("silver", "tracks")
-        return query
+        return self.silver(tables.TRACKS, trigger)
 
     def silver_dates(self, trigger: str | None = None) -> StreamingQuery:
-        return self._copy(tables.DATES, "dates", layers.clean_dates, trigger)
+        return self.silver(tables.DATES, trigger)
 
     def silver_streams(self, trigger: str | None = None) -> StreamingQuery:
-        return self._copy(tables.STREAMS, "streams", layers.clean_streams, trigger)
+        return self.silver(tables.STREAMS, trigger)
 
     def _add_new_columns(self, layer: str, short: str) -> None:
         """Let the catalog table show columns that later runs added to its files."""
@@ -129,86 +145,75 @@ class Lakehouse:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
 
     # ------------------------------------------------------------- staging
-    def staging_users(self, trigger: str | None = None) -> StreamingQuery:
-        """Silver users passing the key rule; failures counted per micro-batch."""
-        silver = self._partitioned("silver", "users")
-        stream = flows.table_stream(self.spark, silver.path, self._silver_schema(silver))
-        return flows.rules_flow(stream, layers.USER_RULES, tables.USERS,
-                                self._partitioned("staging", "users"),
-                                self.metrics("staging_users"),
-                                self.checkpoint("staging_users"), trigger)
+    def staging_path(self, short: str) -> str:
+        return f"{self.root}/staging/{short}"
+
+    def stage(self, short: str, rules: quality.Rules, trigger: str | None = None) -> StreamingQuery:
+        """Check the new rows of a silver table; rows that break a rule stay in staging."""
+        return flows.rules_flow(self._copied_stream(short), rules, self.staging_path(short),
+                                self.checkpoint(f"staging_{short}"), trigger)
 
-    def _silver_schema(self, table: BatchPartitionedTable) -> T.StructType:
-        return table.read().schema
+    def staging_users(self, trigger: str | None = None) -> StreamingQuery:
+        """Silver users passing the key rule."""
+        return self.stage("users", layers.USER_RULES, trigger)
 
     # ---------------------------------------------------------------- gold
     def keyed(self, spec) -> KeyedTable:
         return KeyedTable(self.spark, self.gold_path(spec.name), spec, self.buckets,
                           self.table_name("gold", spec.name))
 
+    def merge(self, short: str, spec, trigger: str | None = None) -> StreamingQuery:
+        """Apply the staged rows of a table that break no rule to a gold table."""
+        path = self.staging_path(short)
+        staged = flows.staged_rows(flows.table_stream(self.spark, path, self._schema(path)))
+        return flows.change_flow(staged, flows.identity, self.keyed(spec),
+                                 self.checkpoint(f"{spec.name}_from_{short}"), None, trigger)
+
+    def _gold(self, table: str, source: str, trigger: str | None) -> StreamingQuery:
+        """A gold table straight from bronze runs or from silver; drops are counted per batch."""
+        short, clean, spec = CHAINS[table]
+        stream = self.bronze_stream(table) if source == "bronze" else self._copied_stream(short)
+        return flows.change_flow(stream, clean, self.keyed(spec), self.checkpoint(f"{spec.name}_from_{source}"),
+                                 self.metrics(spec.name) if spec.rules else None, trigger)
+
     def gold_streams(self, trigger: str | None = None, source: str = "silver") -> StreamingQuery:
         """Type 1 fact: latest version per ``stream_id`` from the silver copy (or bronze)."""
-        stream = (self.bronze_stream(tables.STREAMS) if source == "bronze"
-                  else self._copied_stream("streams"))
-        return flows.change_flow(stream, layers.clean_streams, self.keyed(layers.STREAM_LATEST),
-                                 self.checkpoint(f"gold_streams_from_{source}"), None, trigger)
+        return self._gold(tables.STREAMS, source, trigger)
 
     def gold_users(self, trigger: str | None = None) -> StreamingQuery:
-        """Type 2 users from bronze runs; the key rule is checked and counted per batch."""
-        return flows.change_flow(self.bronze_stream(tables.USERS), layers.clean_users,
-                                 self.keyed(layers.USER_HISTORY), self.checkpoint("gold_users"),
-                                 self.metrics("gold_users"), trigger)
+        """Type 2 users from bronze runs."""
+        return self._gold(tables.USERS, "bronze", trigger)
 
     def gold_tracks(self, trigger: str | None = None) -> StreamingQuery:
         """Type 2 tracks from bronze runs, cleaned as silver cleans them."""
-        return flows.change_flow(self.bronze_stream(tables.TRACKS), layers.clean_tracks,
-                                 self.keyed(layers.TRACK_HISTORY), self.checkpoint("gold_tracks"),
-                                 None, trigger)
+        return self._gold(tables.TRACKS, "bronze", trigger)
 
     def gold_artists(self, trigger: str | None = None) -> StreamingQuery:
-        """Type 2 artists from bronze runs; the key rule is checked and counted per batch."""
-        return flows.change_flow(self.bronze_stream(tables.ARTISTS), layers.clean_artists,
-                                 self.keyed(layers.ARTIST_HISTORY),
-                                 self.checkpoint("gold_artists"), self.metrics("gold_artists"),
-                                 trigger)
+        """Type 2 artists from bronze runs."""
+        return self._gold(tables.ARTISTS, "bronze", trigger)
 
     def gold_dates(self, trigger: str | None = None) -> StreamingQuery:
         """Type 2 calendar rows keyed by ``date_key``, sequenced by ``date``."""
-        return flows.change_flow(self.bronze_stream(tables.DATES), layers.clean_dates,
-                                 self.keyed(layers.DATE_HISTORY), self.checkpoint("gold_dates"),
-                                 None, trigger)
+        return self._gold(tables.DATES, "bronze", trigger)
 
     def refresh(self, parallel: bool = True) -> dict[str, int]:
-        """Run every silver flow, then every gold flow, once over what has landed.
+        """Pass what has landed through silver, staging and gold, one layer after the other.
 
         Flows of one layer are independent, so with ``parallel`` they run as concurrent
         streaming queries (one driver thread each) and share the cluster. Tables whose
         bronze folder is still empty are skipped. Returns the number of input rows each
         flow processed in this refresh.
         """
-        silver = [
-            (tables.USERS, "silver_user_versions", self.silver_user_versions),
-            (tables.ARTISTS, "silver_artists", self.silver_artists),
-            (tables.TRACKS, "silver_tracks", self.silver_tracks),
-            (tables.DATES, "silver_dates", self.silver_dates),
-            (tables.STREAMS, "silver_streams", self.silver_streams),
-        ]
-        gold = [
-            (tables.USERS, "gold_users", self.gold_users),
-            (tables.ARTISTS, "gold_artists", self.gold_artists),
-            (tables.TRACKS, "gold_tracks", self.gold_tracks),
-            (tables.DATES, "gold_dates", self.gold_dates),
-            (tables.STREAMS, "gold_streams", self.gold_streams),
-        ]
+        ready = [table for table in CHAINS if schemas.run_folders(self.spark, self.bronze(table))]
+        steps = {
+            "silver": self.silver,
+            "staging": lambda table: self.stage(CHAINS[table][0], changes.applicable(CHAINS[table][2])),
+            "gold": lambda table: self.merge(CHAINS[table][0], CHAINS[table][2]),
+        }
         processed: dict[str, int] = {}
-        for layer in (silver, gold):
-            ready = [(name, run) for table, name, run in layer
-                     if schemas.run_folders(self.spark, self.bronze(table))]
-
-            def go(step):
-                name, run = step
-                query = run()
-                return name, sum(p.get("numInputRows", 0) for p in query.recentProgress)
+        for layer, run in steps.items():
+            def go(table, layer=layer, run=run):
+                return f"{layer}_{CHAINS[table][0]}", sum(p.get("numInputRows", 0) for p in run(table).recentProgress)
 
             if parallel and len(ready) > 1:
                 with ThreadPoolExecutor(max_workers=len(ready)) as pool:
@@ -217,10 +222,35 @@ class Lakehouse:
                 processed.update(map(go, ready))
         return processed
 
+    def repair(self, table: str, source: DataFrame) -> DataFrame:
+        """Land source rows that earlier loads have missed, as a run of their own; marks stay.
+
+        Returns the keys that the type 1 gold table lacked or held in an older version (see
+        :func:`~tessera.operators.reconcile.behind`). The next flows over bronze mend gold.
+        """
+        spec = CHAINS[table][2]
+        run = f"{self.bronze(table)}/{table}_repair_{extract.run_stamp()}"
+        landed = self.spark.read.schema(self.bronze_schema(table)).option("recursiveFileLookup", "true").parquet(self.bronze(table))
+        gold = self.read_gold(spec)
+        # Rows older than the stored version cannot change gold; those as old may win a tie.
+        newer = (reconcile.missed_rows(source, landed, spec).alias("r")
+                 .join(gold.select(*spec.keys, F.col(spec.sequence).alias("_stored")), list(spec.keys), "left")
+                 .where(F.col("_stored").isNull() | (F.col(spec.sequence) >= F.col("_stored"))).select(*source.columns))
+        report = f"{self.root}/repairs/{table}/{run.rsplit('_', 1)[-1]}"
+        extract.land(newer, run)
+        reconcile.behind(self.spark.read.schema(source.schema).parquet(run), gold, spec).write.parquet(report)
+        found = self.spark.read.parquet(report)
+        if self.spark.read.schema(source.schema).parquet(run).isEmpty():
+            files.remove_own(self.spark, run)
+        return found
+
+    def _schema(self, path: str) -> T.StructType:
+        return self.spark.read.option("mergeSchema", "true").parquet(path).schema
+
     def _copied_stream(self, short: str) -> DataFrame:
         path = self.silver_path(short)
-        return flows.table_stream(self.spark, path, self.read_copied(short).schema,
-                                  self.table_name("silver", short))
+        schema = T.StructType([f for f in self._schema(path) if f.name != BATCH_COL])
+        return flows.table_stream(self.spark, path, schema)
 
     # ---------------------------------------------------------------- reads
     def read_copied(self, short: str) -> DataFrame:
@@ -230,8 +260,15 @@ class Lakehouse:
     def read_first_seen(self, short: str) -> DataFrame:
         return self._partitioned("silver", short).read()
 
+    def _staged(self, short: str) -> DataFrame:
+        return self.spark.read.option("mergeSchema", "true").parquet(self.staging_path(short))
+
     def read_staging(self, short: str) -> DataFrame:
-        return self._partitioned("staging", short).read()
+        return flows.staged_rows(self._staged(short))
+
+    def staging_counts(self, short: str, rules: quality.Rules, table_name: str) -> DataFrame:
+        """Rows that passed and failed each rule in staging."""
+        return flows.staged_counts(self._staged(short), rules, table_name)
 
     def read_gold(self, spec) -> DataFrame:
         return self.keyed(spec).read()

@@ -4,9 +4,9 @@
 with the same id. Both targets here turn that into an exactly-once effect.
 
 ``BatchPartitionedTable``
-    Each micro-batch writes its rows into its own ``batch_id=<n>`` partition with
-    overwrite, so a replay replaces what the first attempt wrote. Reads of the
-    table's earlier state inside batch ``n`` look only at partitions below ``n``.
+    Each micro-batch writes its rows into its own ``batch_id=<n>`` partition. A replay
+    replaces what the first attempt wrote or, where other streams read the table, leaves a
+    finished partition as it is.
 
 ``KeyedTable``
     A change-capture target (type 1 or type 2) partitioned by ``key_bucket`` =
@@ -28,7 +28,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import changes
+from tessera.operators import changes, quality
 from tessera.sources import files
 
 BATCH_COL = "batch_id"
@@ -49,17 +49,17 @@ class BatchPartitionedTable:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")
 
-    def before(self, batch_id: int, columns: list[str] | None = None) -> DataFrame | None:
-        """Rows written by batches before ``batch_id`` (partition-pruned).
+    def write_once(self, df: DataFrame, batch_id: int) -> None:
+        """Publish a batch under its final name when it is whole; a replay changes nothing.
 
-        With ``columns`` (for example the keys) no schema merge is needed: those
-        columns are in every batch's files, so only one footer decides the schema.
+        A replayed batch is worked out all the same, as the stream's state is stored on the way.
         """
-        if not self.exists():
-            return None
-        rows = self.read_all() if columns is None else self.spark.read.parquet(self.path)
-        rows = rows.where(F.col(BATCH_COL) < F.lit(batch_id)).drop(BATCH_COL)
-        return rows if columns is None else rows.select(*columns)
+        path, staged = f"{self.path}/{BATCH_COL}={batch_id}", f"{self.path}/.{batch_id}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(staged)
+        if files.exists(self.spark, path):
+            files.remove_own(self.spark, staged)
+        else:
+            files.rename(self.spark, staged, path)
 
     def read_all(self) -> DataFrame:
         return self.spark.read.option("mergeSchema", "true").parquet(self.path)
@@ -138,6 +138,7 @@ class KeyedTable:
                       .unionByName(kept.select(*spec.output_columns)))
         else:
             merged = changes.merge_changes(None, new_rows, spec)
+        merged = quality.expect_all_or_drop(merged, spec.rules)
         merged = merged.withColumn(BUCKET_COL, key_bucket(spec.keys, self.buckets))
         staged = f"{self.staging}/{batch_id}-{uuid.uuid4().hex[:8]}"
         merged.write.partitionBy(BUCKET_COL).parquet(staged)

@@ -8,10 +8,3 @@ def test_first_seen_takes_smallest_stamp_and_null_is_one_key(spark):
         [(1, "b", 2), (1, "a", 1), (None, "n3", 2), (None, "n1", 1), (2, "c", 2)], SCHEMA)
     got = [tuple(r) for r in dedup.first_seen(df, ["k"], "landed").collect()]
     assert sorted(got, key=repr) == sorted([(1, "a", 1), (None, "n1", 1), (2, "c", 2)], key=repr)
-
-
-def test_kept_keys_are_skipped_null_safely(spark):
-    kept = spark.createDataFrame([(1, "a", 1), (None, "n1", 1)], SCHEMA)
-    cand = spark.createDataFrame([(1, "b", 2), (None, "n3", 2), (2, "c", 2)], SCHEMA)
-    got = [tuple(r) for r in dedup.not_yet_kept(cand, kept, ["k"]).collect()]
-    assert got == [(2, "c", 2)]

@@ -62,16 +62,38 @@ def test_type2_flow_absorbs_late_and_replayed_runs(spark, scratch):
                          key=repr)
 
 
-def test_rules_flow_counts_failures(spark, scratch):
-    bronze, ckpt = f"{scratch}/bronze", f"{scratch}/ckpt"
-    staged = BatchPartitionedTable(spark, f"{scratch}/staged")
-    metrics = BatchPartitionedTable(spark, f"{scratch}/metrics")
-    _land(spark, bronze, "run1", [(1, "a", 1), (None, "x", 1), (2, "b", 1)])
-    flows.rules_flow(flows.file_stream(spark, bronze, SCHEMA), {"key": "k IS NOT NULL"}, "t",
-                     staged, metrics, ckpt)
-    assert sorted(r.k for r in staged.read().collect()) == [1, 2]
-    m = metrics.read().first()
-    assert (m.rule_name, m.passed, m.failed) == ("key", 2, 1)
+def test_staging_sets_broken_rows_apart_and_counts_them(spark, scratch):
+    bronze, staged, ckpt = f"{scratch}/bronze", f"{scratch}/staged", f"{scratch}/ckpt"
+    rules = {"key": "k IS NOT NULL", "value": "v != 'b'"}
+    _land(spark, bronze, "run1", [(1, "a", 1), (None, "x", 1), (2, "b", 1), (3, None, 1)])
+    for _ in range(2):
+        flows.rules_flow(flows.file_stream(spark, bronze, SCHEMA), rules, staged, ckpt)
+    table = spark.read.parquet(staged)
+    assert [tuple(r) for r in flows.staged_rows(table).collect()] == [(1, "a", 1)]
+    assert {tuple(r)[1:] for r in flows.staged_counts(table, rules, "t").collect()} == {("key", 3, 1), ("value", 2, 2)}
+
+
+def test_replayed_first_seen_batch_reaches_next_hop_once(spark, scratch):
+    bronze, target = f"{scratch}/bronze", BatchPartitionedTable(spark, f"{scratch}/silver")
+    _land(spark, bronze, "run1", [(1, "a", 1), (2, "b", 1)])
+
+    def run(checkpoint):
+        flows.first_seen_flow(flows.file_stream(spark, bronze, SCHEMA), flows.identity, ["k"], "landed", target, checkpoint)
+        flows.rules_flow(flows.table_stream(spark, target.path, SCHEMA), {}, f"{scratch}/staged", f"{scratch}/next")
+
+    run(f"{scratch}/ckpt")
+    run(f"{scratch}/lost")  # a fresh checkpoint processes batch 0 again
+    assert sorted(r.k for r in spark.read.parquet(f"{scratch}/staged").collect()) == [1, 2]
+
+
+def test_first_seen_keeps_running_when_a_column_is_added(spark, scratch):
+    bronze, target = f"{scratch}/bronze", BatchPartitionedTable(spark, f"{scratch}/silver")
+    _land(spark, bronze, "run1", [(1, "a", 1)])
+    wider = T.StructType([*SCHEMA.fields, T.StructField("w", T.DoubleType())])
+    for schema in (SCHEMA, wider):
+        flows.first_seen_flow(flows.file_stream(spark, bronze, schema), flows.identity, ["k"], "landed", target, f"{scratch}/ckpt")
+        spark.createDataFrame([(1, "b", 2, 0.5), (2, "c", 2, 0.1)], wider).write.mode("overwrite").parquet(f"{bronze}/run2")
+    assert {tuple(r) for r in target.read().select("k", "v", "landed", "w").collect()} == {(1, "a", 1, None), (2, "c", 2, 0.1)}
 
 
 def test_reports_over_stored_gold_equal_batch_gold(spark, scratch):
