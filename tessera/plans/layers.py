@@ -83,6 +83,12 @@ def clean_streams(df: DataFrame) -> DataFrame:
     return drop_columns(df, [RESCUED])
 
 
+def with_rescued(df: DataFrame, clean) -> DataFrame:
+    """Clean rows as above, but keep the rescued-data column."""
+    kept = "_kept"
+    return clean(df.withColumnRenamed(RESCUED, kept)).withColumnRenamed(kept, RESCUED)
+
+
 def silver_users(landed: DataFrame) -> DataFrame:
     """Batch silver users: cleaned, first row ever landed per ``user_id``."""
     return dedup.first_seen(clean_users(landed), ["user_id"], LANDED_AT)

@@ -164,21 +164,39 @@ def rescue_columns(df: DataFrame, stored: T.StructType) -> DataFrame:
     return df.select(*keep, rescued_json(extra).alias(RESCUED))
 
 
-def same_typed_runs(spark: SparkSession, bronze_dir: str, runs: list[str]) -> list[tuple[T.StructType, list[str]]]:
-    """Cut runs, in order, into stretches whose columns have the same types, with their schemas.
+def same_typed(spark: SparkSession, paths: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Cut files or folders, in order, into stretches whose columns have the same types, with their schemas.
 
     A stretch that does not merge is halved, so a lasting type change costs a few more footer
     reads, however many runs there are.
     """
-    if not runs:
+    if not paths:
         return []
     try:
-        return [(runs_schema(spark, bronze_dir, runs), runs)]
+        merged = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(*paths)
+        return [(merged.schema, paths)]
     except (PySparkException, Py4JJavaError) as error:  # the latter when a task finds the conflict
-        if len(runs) == 1 or "CANNOT_MERGE" not in str(error):
+        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
             raise
-    half = len(runs) // 2
-    return same_typed_runs(spark, bronze_dir, runs[:half]) + same_typed_runs(spark, bronze_dir, runs[half:])
+    half = len(paths) // 2
+    return same_typed(spark, paths[:half]) + same_typed(spark, paths[half:])
+
+
+def fitted_read(spark: SparkSession, paths: list[str], store: SchemaStore) -> DataFrame:
+    """Read files of any schemas in the stored one, which gains columns that it lacks.
+
+    A stored column keeps its type; values that do not fit it are in ``_rescued_data``.
+    """
+    parts = same_typed(spark, paths)
+    stored, covered = store.load()
+    schema = T.StructType(list(stored.fields) if stored else [])
+    for landed, _ in parts:
+        schema = T.StructType(schema.fields + [f for f in landed.fields if f.name not in schema.fieldNames()])
+    if schema != stored:
+        store.put(schema, covered)
+    return reduce(DataFrame.unionByName, [
+        rescue_columns(spark.read.schema(landed).option("recursiveFileLookup", "true").parquet(*part), schema)
+        for landed, part in parts])
 
 
 def evolving_read(spark: SparkSession, bronze_dir: str, store: SchemaStore) -> DataFrame:
@@ -195,7 +213,6 @@ def rescue_read(spark: SparkSession, bronze_dir: str, store: SchemaStore) -> Dat
     runs = [r for r in run_folders(spark, bronze_dir) if files.has_data(spark, f"{bronze_dir.rstrip('/')}/{r}")]
     stored = resolve(spark, bronze_dir, store, RESCUE)
     parts = [
-        rescue_columns(spark.read.schema(schema).option("recursiveFileLookup", "true")
-                       .parquet(*[f"{bronze_dir.rstrip('/')}/{r}" for r in part]), stored)
-        for schema, part in same_typed_runs(spark, bronze_dir, runs)]
+        rescue_columns(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*part), stored)
+        for schema, part in same_typed(spark, [f"{bronze_dir.rstrip('/')}/{r}" for r in runs])]
     return reduce(DataFrame.unionByName, parts)

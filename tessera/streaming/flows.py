@@ -8,6 +8,7 @@ the next flow reads, or by renaming a finished folder that a replay then leaves
 replayed batch never reaches the next flow twice.
 
 * :func:`copy_flow` - stateless cleaning into an append-only table.
+* :func:`fitted_flow` - the same for runs whose columns come, or change type, over time.
 * :func:`first_seen_flow` - keeps the first row ever landed per key. The state store
   remembers what is kept; no table is searched.
 * :func:`dedup_flow` - Spark's streaming deduplication, for inputs whose rows per key are
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import quality
+from tessera.sources.schema import SchemaStore, fitted_read
 from tessera.streaming.sinks import BatchPartitionedTable, KeyedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -78,6 +80,34 @@ def copy_flow(stream: DataFrame, transform: Transform, path: str, checkpoint: st
     return _finish(query, trigger)
 
 
+#: Bytes of landed files that one micro-batch takes, so that a first load runs in several.
+BATCH_BYTES = 1 << 40
+#: What Spark offers of any file; contents are read only if asked for.
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
+
+def fitted_flow(spark: SparkSession, bronze_dir: str, store: SchemaStore, transform: Transform,
+                target: BatchPartitionedTable, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Clean and append landed files of any schemas; a changed column stops no start.
+
+    The stream carries file names only, each once. A batch reads its files by their own
+    schemas and fits the values to the stored one (see :func:`~tessera.sources.schema.fitted_read`).
+    """
+    names = (spark.readStream.format("binaryFile").schema(FILE_COLUMNS).option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").option("maxBytesPerTrigger", str(BATCH_BYTES)).load(bronze_dir).select("path"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # The file source's own log holds these names on the driver as well.
+        paths = sorted(row.path for row in batch.collect())
+        if paths:
+            target.write_once(transform(fitted_read(spark, paths, store)), batch_id)
+
+    writer = names.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    query = _finish(_trigger(writer, trigger).start(), trigger)
+    target.register()
+    return query
+
+
 def first_seen_flow(stream: DataFrame, transform: Transform, keys: list[str], stamp: str,
                     target: BatchPartitionedTable, checkpoint: str,
                     trigger: str | None = None) -> StreamingQuery:

@@ -115,10 +115,12 @@ class Lakehouse:
             self.checkpoint("silver_streams_first_seen"), trigger)
 
     def silver(self, table: str, trigger: str | None = None) -> StreamingQuery:
-        """All landed rows of a source table, cleaned."""
+        """All landed rows of a source table, cleaned; what did not fit a column is in ``_rescued_data``."""
         short, clean, _ = CHAINS[table]
-        query = flows.copy_flow(self.bronze_stream(table), clean, self.silver_path(short),
-                                self.checkpoint(f"silver_{short}"), self.table_name("silver", short), trigger)
+        store = schemas.SchemaStore(self.spark, f"{self.root}/schemas/silver_{short}")
+        query = flows.fitted_flow(
+            self.spark, self.bronze(table), store, lambda rows: layers.with_rescued(rows, clean),
+            self._partitioned("silver", short), self.checkpoint(f"silver_{short}"), trigger)
         self._add_new_columns("silver", short)
         return query
 
@@ -254,8 +256,8 @@ class Lakehouse:
 
     # ---------------------------------------------------------------- reads
     def read_copied(self, short: str) -> DataFrame:
-        """A silver table written by a copy flow (only committed files)."""
-        return self.spark.read.option("mergeSchema", "true").parquet(self.silver_path(short))
+        """A silver table that holds all landed rows."""
+        return self._partitioned("silver", short).read()
 
     def read_first_seen(self, short: str) -> DataFrame:
         return self._partitioned("silver", short).read()

@@ -1,9 +1,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators import changes
+from tessera.operators import changes, reconcile
+from tessera.sources.schema import SchemaStore
 from tessera.streaming import flows
 from tessera.streaming.sinks import BatchPartitionedTable, KeyedTable
 
@@ -181,3 +183,30 @@ def test_stop_while_publishing_loses_no_key(spark, scratch, monkeypatch):
     again = KeyedTable(spark, f"{scratch}/gold", spec, buckets=1)
     again.upsert(batch, 1)
     assert sorted(tuple(r) for r in again.read().collect()) == [(1, "a", 1), (2, "B", 2), (3, "c", 2)]
+
+
+def test_changed_column_stops_no_start_and_is_rescued(spark, scratch):
+    bronze, target = f"{scratch}/bronze", BatchPartitionedTable(spark, f"{scratch}/silver")
+    store = SchemaStore(spark, f"{scratch}/schema")
+    runs = [("k int, v int", [(1, 10)]), ("k int, v int, w string", [(2, 20, "new")]), ("k long, v string", [(3, "30"), (4, "4:05")])]
+    for together in (False, True):
+        for i, (schema, rows) in enumerate(runs):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{bronze}/{together}{i}")
+            if not together or i == 2:
+                for _ in range(2):
+                    flows.fitted_flow(spark, bronze, store, flows.identity, target, f"{scratch}/ckpt")
+    got = sorted(tuple(r) for r in target.read().select("k", "v", "w", "_rescued_data").collect())
+    assert [r[:2] for r in got] == [(k, v) for k, v in [(1, 10), (2, 20), (3, 30), (4, None)] for _ in range(2)]
+    assert got[-1] == (4, None, None, '{"v":"4:05"}') and got[2] == (2, 20, "new", None)
+
+
+def test_only_missed_rows_are_landed_again(spark):
+    spec = changes.ChangeSpec(name="t", keys=("k",), sequence="at", columns=("k", "v", "at"), scd_type=1)
+    rows = spark.range(2000).selectExpr("id AS k", "CAST(id % 7 AS string) AS v", "timestamp_ntz'2024-01-01' + make_dt_interval(id % 50) AS at", "1 AS run")
+    source = rows.unionByName(rows.where("k < 3")).unionByName(rows.where("k = 5").withColumns({"k": F.lit(None).cast("long")}))
+    landed = rows.where("k NOT IN (1, 77, 1500)").unionByName(rows.where("k = 9"))
+    missed = reconcile.missed_rows(source, landed, spec)
+    assert sorted(r.k for r in missed.collect()) == [1, 1, 77, 1500]
+    gold = landed.where("k != 77").unionByName(rows.where("k = 1").withColumn("at", F.expr("at - INTERVAL 1 DAY")))
+    assert {(r.k, r.problem) for r in reconcile.behind(missed, gold, spec).collect()} == {(1, "stale"), (77, "missing"), (1500, "missing")}
+    assert reconcile.missed_rows(source, source, spec).isEmpty()
