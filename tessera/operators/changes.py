@@ -153,3 +153,36 @@ def applicable(spec: ChangeSpec) -> dict[str, str]:
     """Rules that change rows must keep to be applied: the table's own, a known key and change value."""
     known = " AND ".join(f"{key} IS NOT NULL" for key in spec.keys)
     return spec.rules | {"known key": known, "known change value": f"{spec.sequence} IS NOT NULL"}
+
+
+def broken_periods(history_df: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Keys whose stored periods break a rule: the keys, ``rule_name`` and ``versions``, their row count.
+
+    * one current version: exactly one period is open;
+    * no overlap: no moment lies in two periods;
+    * no gap: every moment from a key's first to its last start lies in a period.
+
+    A period that does not end after it starts holds no moment. One pass in order of start
+    compares each period with how far those before it reach.
+    """
+    start, end = F.col(spec.start_col), F.col(spec.end_col)
+    filled = end.isNull() | (end > start)
+    order = Window.partitionBy(*spec.keys).orderBy(spec.start_col)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max(F.when(filled, F.struct(end.isNull().alias("open"), end.alias("end")))).over(before)
+    rows = history_df.select(*spec.keys, start.alias("_start"), end.alias("_end"), filled.alias("_filled"), reach.alias("_reach"))
+    started = F.col("_reach").isNotNull()
+    covered = F.col("_reach.open") | (F.col("_reach.end") > F.col("_start"))
+    # Up to each start, cover is whole if those before reach it; at the start, the period itself may hold the moment.
+    touching = covered | (F.col("_reach.end") == F.col("_start"))
+    first = F.min("_start")
+    found = rows.groupBy(*spec.keys).agg(
+        F.count("*").alias("versions"), F.count_if(F.col("_end").isNull()).alias("_open"),
+        F.coalesce(F.bool_or(F.col("_filled") & started & covered), F.lit(False)).alias("_overlap"),
+        (F.coalesce(F.bool_or(F.col("_filled") & started & ~touching), F.lit(False))
+         | F.coalesce(F.min(F.when(F.col("_filled"), F.col("_start"))) > first, F.lit(True))
+         | ~F.coalesce(F.bool_or(F.col("_filled") & F.col("_end").isNull())
+                       | (F.max(F.when(F.col("_filled"), F.col("_end"))) > F.max("_start")), F.lit(False))).alias("_gap"))
+    names = F.array_compact(F.array(
+        F.when(F.col("_open") != 1, "one current version"), F.when(F.col("_overlap"), "no overlap"), F.when(F.col("_gap"), "no gap")))
+    return found.select(*spec.keys, F.explode(names).alias("rule_name"), "versions")

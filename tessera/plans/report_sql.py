@@ -187,6 +187,18 @@ FROM gold_fact f
 LEFT JOIN gold_user u ON f.user_id = u.user_id AND u.start_date <= f.stream_timestamp
      AND (u.end_date IS NULL OR f.stream_timestamp < u.end_date)"""
 
+EVENTS_AS_THEY_WERE = _with(GOLD_FACT_CTE, GOLD_USER_CTE, GOLD_TRACK_CTE, GOLD_ARTIST_CTE, GOLD_DATE_CTE) + """
+SELECT f.stream_id, f.stream_timestamp, f.listen_duration, u.user_id, u.subscription_type,
+       t.track_id, t.track_name, a.artist_id, a.genre, d.date_key, d.is_weekend
+FROM gold_fact f
+LEFT JOIN gold_user u ON f.user_id = u.user_id AND u.start_date <= f.stream_timestamp
+     AND (u.end_date IS NULL OR f.stream_timestamp < u.end_date)
+LEFT JOIN gold_track t ON f.track_id = t.track_id AND t.start_date <= f.stream_timestamp
+     AND (t.end_date IS NULL OR f.stream_timestamp < t.end_date)
+LEFT JOIN gold_artist a ON t.artist_id = a.artist_id AND a.start_date <= f.stream_timestamp
+     AND (a.end_date IS NULL OR f.stream_timestamp < a.end_date)
+LEFT JOIN gold_date d ON d.date = CAST(f.stream_timestamp AS DATE)"""
+
 CURRENT_TRACK_CATALOG = _with(GOLD_TRACK_CTE, GOLD_ARTIST_CTE) + """
 SELECT t.track_id, t.track_name, t.duration_sec, t.durationFlag, t.release_date,
        a.artist_id, a.artist_name, a.genre, a.country AS artist_country

@@ -293,3 +293,22 @@ def star_view_from_spec(spark: SparkSession, folder: str) -> DataFrame:
     users = layers.silver_users(tables.read_table(spark, folder, tables.USERS))
     tracks = layers.clean_tracks(tables.read_table(spark, folder, tables.TRACKS))
     return star_view(streams, users, tracks)
+
+
+#: Each event with the versions of user, track and artist valid at its time, and its day.
+EVENT_TIME_VIEW = [
+    {"table": "streams", "alias": "f", "cols": "stream_id, stream_timestamp, listen_duration"},
+    {"table": "users", "alias": "u", "cols": "user_id, subscription_type", "condition": "f.user_id = u.user_id",
+     "period": {"moment": "f.stream_timestamp"}},
+    {"table": "tracks", "alias": "t", "cols": "track_id, track_name", "condition": "f.track_id = t.track_id",
+     "period": {"moment": "f.stream_timestamp"}},
+    {"table": "artists", "alias": "a", "cols": "artist_id, genre", "condition": "t.artist_id = a.artist_id",
+     "period": {"moment": "f.stream_timestamp"}},
+    {"table": "dates", "alias": "d", "cols": "date_key, is_weekend", "condition": "CAST(f.stream_timestamp AS date) = d.date"},
+]
+
+
+def star_view_at_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold facts with user, track and artist as they were at the event's time."""
+    gold = layers.Gold(spark, folder)
+    return views.view_from_metadata(EVENT_TIME_VIEW, lambda name: getattr(gold, name))

@@ -246,6 +246,17 @@ class Lakehouse:
             files.remove_own(self.spark, run)
         return found
 
+    def check_history(self, spec) -> DataFrame:
+        """Check the stored periods of a type 2 table and set keys with broken ones apart.
+
+        Returns the rules that each such key breaks (see :func:`~tessera.operators.changes.broken_periods`).
+        """
+        report = f"{self.root}/broken/{spec.name}/{extract.run_stamp()}"
+        changes.broken_periods(self.read_gold(spec), spec).write.parquet(report)
+        found = self.spark.read.parquet(report)
+        self.keyed(spec).quarantine(found)
+        return found
+
     def _schema(self, path: str) -> T.StructType:
         return self.spark.read.option("mergeSchema", "true").parquet(path).schema
 

@@ -146,6 +146,35 @@ class KeyedTable:
         self._publish(staged)
         files.remove_own(self.spark, staged)
 
+    def read_quarantine(self) -> DataFrame:
+        """Rows set apart by :meth:`quarantine`; a move that was tried again counts once."""
+        return self.spark.read.parquet(f"{self.path}.quarantine").distinct()
+
+    def quarantine(self, broken: DataFrame) -> None:
+        """Move all rows of the given keys to the quarantine table.
+
+        They are stored there before they leave this table, so a stop in between loses none.
+        """
+        keys = broken.select(*self.spec.keys).distinct()
+        touched = {r[0] for r in keys.select(key_bucket(self.spec.keys, self.buckets)).distinct().collect()}
+        if not touched:
+            return
+        self.recover()
+        stored = self.spark.read.parquet(self.path).where(F.col(BUCKET_COL).isin(*touched))
+        moved = stored.join(keys, list(self.spec.keys), "left_semi").select(*self.spec.output_columns)
+        moved.write.mode("append").parquet(f"{self.path}.quarantine")
+        rest = stored.join(keys, list(self.spec.keys), "left_anti")
+        staged = f"{self.staging}/quarantine-{uuid.uuid4().hex[:8]}"
+        rest.write.partitionBy(BUCKET_COL).parquet(staged)
+        left = {int(name.split("=")[1]) for name in files.list_names(self.spark, staged) if name.startswith(BUCKET_COL)}
+        if left:
+            files.write_text(self.spark, self.pointer, staged)
+            self._publish(staged)
+        for bucket in touched - left:  # publishing replaces only buckets that hold rows
+            rest.limit(0).drop(BUCKET_COL).write.mode("overwrite").parquet(f"{self.path}/{BUCKET_COL}={bucket}")
+        self.spark.catalog.refreshByPath(self.path)
+        files.remove_own(self.spark, staged)
+
     def register(self) -> None:
         if self.name and self.exists() and not self.spark.catalog.tableExists(self.name):
             self.spark.catalog.createTable(self.name, path=self.path, source="parquet")

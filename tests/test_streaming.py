@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from tessera.operators import changes, reconcile
 from tessera.sources.schema import SchemaStore
 from tessera.streaming import flows
-from tessera.streaming.sinks import BatchPartitionedTable, KeyedTable
+from tessera.streaming.sinks import BUCKET_COL, BatchPartitionedTable, KeyedTable, key_bucket
 
 SCHEMA = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType()),
                        T.StructField("landed", T.IntegerType())])
@@ -210,3 +210,23 @@ def test_only_missed_rows_are_landed_again(spark):
     gold = landed.where("k != 77").unionByName(rows.where("k = 1").withColumn("at", F.expr("at - INTERVAL 1 DAY")))
     assert {(r.k, r.problem) for r in reconcile.behind(missed, gold, spec).collect()} == {(1, "stale"), (77, "missing"), (1500, "missing")}
     assert reconcile.missed_rows(source, source, spec).isEmpty()
+
+
+def test_broken_histories_leave_the_table_and_lose_no_row(spark, scratch):
+    spec = changes.ChangeSpec(name="t", keys=("k",), sequence="landed", columns=("k", "v", "landed"))
+    target = KeyedTable(spark, f"{scratch}/gold", spec, buckets=3)
+    target.upsert(spark.createDataFrame([(k, "a", at) for k in range(6) for at in (10, 20, 30)], SCHEMA), 0)
+    # Periods made wrong for the test: 1 overlaps, 2 has a gap, 3 has two open ones.
+    end = F.expr("CASE WHEN k = 1 THEN end_date + 5 WHEN k = 2 THEN end_date - 5 WHEN k = 3 AND landed = 10 THEN NULL ELSE end_date END")
+    rows = target.read().withColumn("end_date", end).cache()
+    wrong = KeyedTable(spark, f"{scratch}/wrong", spec, buckets=3)
+    rows.withColumn(BUCKET_COL, key_bucket(spec.keys, 3)).write.partitionBy(BUCKET_COL).parquet(wrong.path)
+    broken = changes.broken_periods(wrong.read(), spec)
+    assert {tuple(r) for r in broken.collect()} == {
+        (1, "no overlap", 3), (2, "no gap", 3), (3, "one current version", 3), (3, "no overlap", 3)}
+    wrong.quarantine(spark.createDataFrame(broken.collect()))
+    assert {r.k for r in wrong.read().collect()} == {0, 4, 5} and changes.broken_periods(wrong.read(), spec).isEmpty()
+    both = wrong.read().unionByName(wrong.read_quarantine())
+    assert sorted(map(repr, both.collect())) == sorted(map(repr, rows.collect()))
+    wrong.quarantine(spark.createDataFrame([(k,) for k in (0, 4, 5)], "k int"))  # every bucket is emptied
+    assert wrong.read().isEmpty() and wrong.read_quarantine().count() == 18

@@ -1,4 +1,4 @@
-from tessera.operators.views import ViewTable, build_view
+from tessera.operators.views import Period, ViewTable, build_view
 
 
 def test_left_joins_in_spec_order_with_dimension_keys(spark):
@@ -32,3 +32,21 @@ def test_view_from_plain_metadata_records(spark):
     view = view_from_metadata(spec, data.__getitem__)
     assert view.columns == ["stream_id", "user_id", "user_name"]
     assert [tuple(r) for r in view.collect()] == [(1, 10, "A")]
+
+
+def test_periods_alone_join_without_comparing_all_pairs(spark):
+    minute = "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, CAST({} AS int))"
+    events = spark.range(500).selectExpr("id", f"IF(id % 50 = 0, NULL, {minute.format('id * 7919 % 10000')}) AS at")
+    offers = spark.range(80).selectExpr(
+        "id AS offer", f"{minute.format('id * 131 % 9000 - 500')} AS start_date",
+        f"IF(id % 9 = 0, NULL, {minute.format('id * 131 % 9000 - 500 + id * id % 700')}) AS end_date")
+    view = build_view([ViewTable("e", events, ("id",)), ViewTable("o", offers, ("offer",), period=Period("e.at"))])
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    held = [(o.offer, o.start_date, o.end_date) for o in offers.collect()]
+    want = []
+    for e in events.collect():
+        found = [o for o, start, end in held if e.at and start <= e.at and (end is None or e.at < end)]
+        want += [(e.id, o) for o in found or [None]]
+    assert sorted(map(repr, map(tuple, view.collect()))) == sorted(map(repr, want))
+    assert build_view([ViewTable("e", events.limit(0), ("id",)), ViewTable("o", offers, ("offer",), period=Period("e.at"))]).isEmpty()
