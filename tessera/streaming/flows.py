@@ -62,6 +62,13 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def _run(writer, target: BatchPartitionedTable | KeyedTable, trigger: str | None) -> StreamingQuery:
+    """Start a flow whose batches name their table; a restart without new files names it too."""
+    query = _finish(_trigger(writer, trigger).start(), trigger)
+    target.register()
+    return query
+
+
 def _finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
     if trigger is None or trigger == "availableNow":
         query.awaitTermination()
@@ -101,11 +108,10 @@ def fitted_flow(spark: SparkSession, bronze_dir: str, store: SchemaStore, transf
         paths = sorted(row.path for row in batch.collect())
         if paths:
             target.write_once(transform(fitted_read(spark, paths, store)), batch_id)
+            target.register()
 
     writer = names.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    query = _finish(_trigger(writer, trigger).start(), trigger)
-    target.register()
-    return query
+    return _run(writer, target, trigger)
 
 
 def first_seen_flow(stream: DataFrame, transform: Transform, keys: list[str], stamp: str,
@@ -133,11 +139,10 @@ def first_seen_flow(stream: DataFrame, transform: Transform, keys: list[str], st
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = batch.where("_first._batch = _last")
         target.write_once(new.select(*[parts[c].alias(c) for c in rows.columns]), batch_id)
+        target.register()
 
     writer = kept.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
-    query = _finish(_trigger(writer, trigger).start(), trigger)
-    target.register()
-    return query
+    return _run(writer, target, trigger)
 
 
 def dedup_flow(stream: DataFrame, transform: Transform, keys: list[str], path: str,
@@ -202,13 +207,12 @@ def change_flow(stream: DataFrame, transform: Transform, target: KeyedTable,
             if rules and metrics is not None:
                 metrics.write_batch(quality.rule_metrics(rows, rules, target.spec.name), batch_id)
             target.upsert(quality.expect_all_or_drop(rows, rules), batch_id)
+            target.register()
         finally:
             rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    query = _finish(_trigger(writer, trigger).start(), trigger)
-    target.register()
-    return query
+    return _run(writer, target, trigger)
 
 
 def identity(df: DataFrame) -> DataFrame:
