@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import work_dir
-from tessera.sources import extract, tables
+from tessera.sources import extract, ranges, tables
 from tessera.sources.marks import MarkStore
 
 
@@ -103,6 +103,28 @@ def load_with_type_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return extract.conform(source.limit(0), sink) if result.run_path is None else spark.read.parquet(result.run_path)
 
 
+#: Tables loaded whole by ranges of their key.
+RANGE_KEYS = {tables.USERS: "user_id", tables.ARTISTS: "artist_id", tables.TRACKS: "track_id", tables.STREAMS: "stream_id"}
+
+
+def parallel_full_load(spark: SparkSession, folder: str, parts: int = 16) -> DataFrame:
+    """Land each table whole, as one run read by key ranges of about equal size; what each range holds."""
+    job = ExtractJob(spark, folder)
+    found = None
+    for table, key in RANGE_KEYS.items():
+        source = job.source("dbo", table)
+        bounds = ranges.even_bounds(source, key, parts)
+        run = f"{job.bronze}/{table}/{table}_{extract.run_stamp()}"
+        extract.land(ranges.read_ranges(source, key, bounds), run)
+        landed = spark.read.schema(source.schema).parquet(run)
+        edges = F.array(F.lit(None), *map(F.lit, bounds), F.lit(None)).cast("array<bigint>")
+        rows = (landed.groupBy(ranges.range_number(key, bounds).alias("range_no")).agg(F.count("*").alias("row_count"))
+                .select(F.lit(table).alias("source_table"), "range_no", F.get(edges, F.col("range_no")).alias("lower"),
+                        F.get(edges, F.col("range_no") + 1).alias("upper"), "row_count"))
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 def incremental_load_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The extract loop over every load spec: ``source_table, rows_landed, old_mark,
     new_mark`` per spec."""

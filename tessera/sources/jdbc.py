@@ -36,6 +36,13 @@ def jdbc_scan(spark: SparkSession, url: str, schema: str, table: str, **kwargs)
     return spark.read.format("jdbc").options(**jdbc_options(url, schema, table, **kwargs)).load()
 
 
+def jdbc_range_scan(spark: SparkSession, url: str, schema: str, table: str, predicates: list[str],
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """``schema.table`` by one query for each condition, as :func:`~tessera.sources.ranges.conditions` gives them."""
+    known = {k: v for k, v in jdbc_options(url, schema, table, properties).items() if k not in ("url", "dbtable")}
+    return spark.read.jdbc(url, f"{schema}.{table}", predicates=predicates, properties=known)
+
+
 def jdbc_source(spark: SparkSession, url: str,
                 properties: dict[str, str] | None = None) -> Callable[[str, str], DataFrame]:
     """A ``(schema, table) -> DataFrame`` reader for the extract loop."""

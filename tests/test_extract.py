@@ -1,5 +1,8 @@
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tessera.sources import extract, files
 from tessera.sources.marks import MarkStore
 
@@ -109,3 +112,18 @@ def test_catalog_table_scan_sees_appended_rows(spark, scratch):
     spark.catalog.createTable("scan_t", path=path, source="parquet")
     spark.range(3).write.mode("append").parquet(path)
     assert table_scan(spark, "scan_t").count() == 5
+
+
+@pytest.mark.parametrize("parts", [1, 4, 16])
+def test_ranges_over_skewed_keys_are_even_and_cover_every_row(spark, parts):
+    from tessera.sources import ranges
+    # Keys in two far-apart blocks, one key with a tenth of all rows, and rows without a key.
+    keys = F.expr("CASE WHEN id % 10 = 0 THEN 7 WHEN id % 50 = 1 THEN NULL WHEN id % 3 = 0 THEN id ELSE 1000000000000 + id * id END")
+    rows = spark.range(20000).select(keys.alias("k"), F.col("id").alias("v"))
+    bounds = ranges.even_bounds(rows, "k", parts)
+    held = [rows.where(c).count() for c in ranges.conditions("k", bounds)]
+    assert sum(held) == 20000 and len(held) <= parts and max(held) <= 1.2 * 20000 / parts + 2000
+    assert ranges.read_ranges(rows, "k", bounds).exceptAll(rows).isEmpty()
+    numbered = {r[0]: r[1] for r in rows.groupBy(ranges.range_number("k", bounds)).count().collect()}
+    assert [numbered.get(i, 0) for i in range(len(held))] == held
+    assert ranges.even_bounds(rows.limit(0), "k") == []
