@@ -26,6 +26,13 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
             .unionByName(least.select("a", F.col("least").alias("b"))).distinct())
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour at most, and none if it has larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def components(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """``(node, component)`` for every node of ``edges (a, b)``; the smallest node names it.
 
@@ -35,13 +42,9 @@ def components(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     current = scratch.save(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .where("a > b").distinct(), f"{name}-0")
-    before = None
     step = 0
-    while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+    while not _are_stars(current):
         step += 1
         current = scratch.save(_star(_star(current, large=True), large=False), f"{name}-{step}")
         scratch.drop(f"{name}-{step - 1}")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -8,11 +8,12 @@ share a partition signature (``part_enum``) are candidates:
 1. each signature's nodes are compared with one of them, its centre, by byte sketches;
 2. each node is compared exactly with the least centre left, then with those centres that the links
    found so far have not joined to it; links contract the nodes into components;
-3. where a signature still joins several components, the nodes are compared across them, in
-   blocks of bounded size, first by byte sketches and then exactly.
+3. where a signature still joins several components, sketches tell which of them may be linked;
+   these form clusters, whose nodes are compared exactly across components, in blocks of bounded size.
 
 A large group of near copies thus costs about one comparison for each copy, and still no
-link between components is lost. Features and nodes are 64-bit fingerprints.
+link between components is lost. Blocks hand on only links that join two components, fewer than
+they have nodes. Features and nodes are 64-bit fingerprints.
 
 Texts that are null, empty or without words have no shingles and link with nothing. Rows
 without an id get a null component. Repeated rows are each answered.
@@ -21,6 +22,7 @@ without an id get a null component. Repeated rows are each answered.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +34,8 @@ from tessera.llm.scratch import Scratch
 from tessera.llm.words import hash_words, mix, ngrams, slices
 from tessera.sources.tables import read_table
 
-#: Nodes of a signature that one task compares with as many others.
+#: Nodes of a signature or cluster that one task compares with as many others.
 BLOCK = 512
-#: Smallest signatures of a node that go with it, to name most pairs that share several only once.
-LEADING = 16
 #: Part of the shingle domain searched for shingles of one node alone, as a multiple of the
 #: share of its shingles in which a node may differ from a similar one.
 SEARCHED = 1.5
@@ -120,36 +120,72 @@ def _possible(percent: int):
     return run
 
 
+def _joining(part: np.ndarray, i: int, hits: np.ndarray) -> np.ndarray:
+    """One of the later nodes ``hits`` for each component that node ``i`` is not yet joined to; joins them in ``part``."""
+    labels, first = np.unique(part[hits], return_index=True)
+    other = labels != part[i]
+    part[np.isin(part, labels[other])] = part[i]
+    return hits[first[other]]
+
+
 def _across(percent: int):
-    """Pairs of a block's nodes in different components whose sketches allow a link.
+    """Nodes of a block with a possible link to another component: ``(node, component, other)``.
 
-    A pair is not named again where both nodes' leading signatures share a smaller one.
+    The rows connect all components that such links may join.
     """
     def run(batches):
         for batch in batches:
-            left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for signature, rows in zip(batch.column("signature").to_pylist(), batch.column("rows"), strict=True):
+            out = [np.zeros((3, 0), np.int64)]
+            for rows in batch.column("rows"):
                 fields = rows.values
-                others = [frozenset(x) for x in fields.field("others").to_pylist()]
-                size = fields.field("size").to_numpy()
-                node = fields.field("node").to_numpy()
-                part = np.unique(fields.field("component").to_numpy(), return_inverse=True)[1]
+                size, node, component = (fields.field(x).to_numpy() for x in ("size", "node", "component"))
                 drawn = folded(fields.field("sketch").to_pylist())
-                main = np.bincount(part).argmax()
-                order = np.argsort(part == main, kind="stable")
-                others = [others[i] for i in order]
-                node, part, size, drawn = node[order], part[order], size[order], drawn[order]
-                for i in range(int((part != main).sum())):
-                    near = difference(drawn[i], drawn[i + 1:]) <= _most_different(size[i + 1:], size[i], percent)
-                    hits = np.flatnonzero(near & (part[i + 1:] != part[i])) + i + 1
-                    hits = hits[[min(others[i] & others[j], default=signature) >= signature for j in hits]] if len(hits) else hits
-                    left.append(np.full(len(hits), node[i]))
-                    right.append(node[hits])
-            a, b = np.concatenate(left), np.concatenate(right)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                _, place, counts = np.unique(component, return_inverse=True, return_counts=True)
+                order = np.argsort(place == counts.argmax(), kind="stable")
+                size, node, component, drawn = size[order], node[order], component[order], drawn[order]
+                part, touched = component.copy(), np.zeros(len(node), bool)
+                for i in range(len(node) - 1):
+                    others = np.flatnonzero(component[i + 1:] != component[i]) + i + 1
+                    if not len(others):
+                        continue
+                    near = difference(drawn[i], drawn[others]) <= _most_different(size[others], size[i], percent)
+                    hits = others[near]
+                    if len(hits):
+                        touched[i] = touched[hits] = True
+                        joined = _joining(part, i, hits)
+                        out.append(np.stack([np.full(len(joined), node[i]), np.full(len(joined), component[i]), component[joined]]))
+                out.append(np.stack([node[touched], component[touched], component[touched]]))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(out, axis=1)], ["node", "component", "other"])
+    return run
+
+
+def _compared(percent: int):
+    """Exact links between a block's nodes, as far as they join components."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        node, part = rows["node"].to_numpy(), rows["component"].to_numpy().copy()
+        sets = [np.asarray(x, np.int64).view(np.uint64) for x in rows["features"]]
+        sizes = np.array([len(x) for x in sets])
+        drawn = folded([sketch(x) for x in sets])
+        links = []
+        for i in range(len(node) - 1):
+            others = np.flatnonzero(part[i + 1:] != part[i]) + i + 1
+            if not len(others):
+                continue
+            others = others[difference(drawn[i], drawn[others]) <= _most_different(sizes[others], sizes[i], percent)]
+            shared = np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for j in others], np.int64)
+            hits = others[100 * shared >= percent * (sizes[others] + sizes[i] - shared)]
+            links += [(node[i], node[j]) for j in (_joining(part, i, hits) if len(hits) else hits)]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
     return run
 
 
+def _paired(rows: DataFrame) -> DataFrame:
+    """Deal a group's nodes into blocks: ``x`` and ``y`` name two blocks that meet; each pair of nodes meets."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (rows.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"x": F.least("own", "with"), "y": F.greatest("own", "with")}))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs of nodes whose exact similarity reaches the threshold."""
     sets = sets.select("node", "features")
@@ -208,21 +244,21 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80,
     split = (placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"),
                                              F.count("*").alias("n"))
              .where("x < y and n > 2").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    open_marks = scratch.save(placed.join(split, "signature"), "open")
-    blocks = (open_marks.join(open_marks.groupBy("node").agg(
-        F.slice(F.sort_array(F.collect_set("signature")), 1, LEADING).alias("others")), "node")
-              .join(drawn, "node")
-              .withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .groupBy("signature", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-              .agg(F.collect_list(F.struct("node", "component", "size", "others", "sketch")).alias("rows")))
-    crossing = scratch.save(
-        blocks.select("signature", "rows").mapInArrow(_across(percent), "a long, b long").distinct()
-                .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "crossing")
-    more = scratch.save(_linked(crossing, features, percent), "more")
+    blocks = (_paired(placed.join(split, "signature").join(drawn, "node")).groupBy("signature", "x", "y")
+              .agg(F.collect_list(F.struct("node", "component", "size", "sketch")).alias("rows")))
+    possible = scratch.save(
+        blocks.select("rows").mapInArrow(_across(percent), "node long, component long, other long").distinct(), "possible")
+    clusters = components(possible.select(F.col("component").alias("a"), F.col("other").alias("b")), scratch, "clusters")
+    near_nodes = scratch.save(
+        possible.select("node", "component").distinct().join(clusters.toDF("component", "cluster"), "component", "left")
+        .withColumn("cluster", F.coalesce("cluster", "component")), "near-nodes")
+    sizes = near_nodes.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    more = scratch.save(
+        _paired(near_nodes.join(sizes, "cluster").join(features.select("node", "features"), "node"))
+        .select("cluster", "x", "y", "node", "component", "features")
+        .groupBy("cluster", "x", "y").applyInPandas(_compared(percent), "a long, b long"), "more")
     whole = components(links.unionByName(more), scratch, "whole")
-    scratch.drop("one", "members", "features", "near", "first", "links", "placed", "open", "crossing", "more")
+    scratch.drop("one", "members", "features", "near", "first", "links", "placed", "possible", "near-nodes", "more")
 
     labelled = (sets.select("id", "size", F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("node")).alias("node"))
                 .join(whole, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))

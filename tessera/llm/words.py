@@ -39,7 +39,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=2)
 def _powers(step: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd multiplier and of its inverse modulo 2**64."""
     out = []
@@ -51,7 +51,8 @@ def _powers(step: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sized(step: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(step, 1 << max(16, int(size).bit_length()))
+    # One table for each multiplier serves all usual sizes.
+    return _powers(step, 1 << max(20, int(size).bit_length()))
 
 
 @lru_cache(maxsize=2)
@@ -63,7 +64,7 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
-def slices(texts: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text column into runs of whole texts of about ``limit`` bytes, to bound memory."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     first = 0

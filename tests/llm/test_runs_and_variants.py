@@ -9,7 +9,9 @@ import pytest
 
 from tessera.llm import spelling_variants as variants
 from tessera.llm import vector_dedup
+from tessera.llm.components import components
 from tessera.llm.periodic_runs import periodic_runs
+from tessera.llm.scratch import Scratch
 from tessera.llm.small_world import SmallWorld
 
 
@@ -113,3 +115,17 @@ def test_small_world_search_finds_neighbours():
     exact = unit[:500] @ unit.T >= 0.6
     found = graph.within(unit[:500], 0.6, beam=64)
     assert not (found & ~exact).any() and (found & exact).sum() >= 0.95 * exact.sum()
+
+
+def test_components_of_random_graphs(spark):
+    draw = random.Random(9)
+    chain = [(i, i + 1) for i in range(40)]
+    star = [(100, i) for i in range(101, 130)] + [(99, 100)]
+    loose = [(draw.randrange(200, 320), draw.randrange(200, 320)) for _ in range(70)]
+    for edges in ([], star[:-1], [*chain, *star, *loose, (5, 5), (1, 0)]):
+        least = {i: i for edge in edges for i in edge}
+        for _ in least:
+            for a, b in edges:
+                least[a] = least[b] = min(least[a], least[b])
+        found = components(spark.createDataFrame(edges, "a long, b long"), Scratch(spark, "test"), "parts").collect()
+        assert sorted(map(tuple, found)) == sorted((i, j) for i, j in least.items() if i != j)
