@@ -92,10 +92,11 @@ def nearest(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column,
     n, q = rows.count(), queries.count()
     tall, wide = max(1, math.ceil(q / QUERY_BLOCK)), max(1, math.ceil(n / CANDIDATE_BLOCK))
     deal = lambda parts, seed: F.pmod(F.xxhash64("id", F.monotonically_increasing_id(), F.lit(seed)), F.lit(parts)).cast("int")
-    left = queries.select("*", F.size("vector").alias("size"), deal(tall, 1).alias("x"),
-                          F.explode(F.sequence(F.lit(0), F.lit(wide - 1))).alias("y"))
-    right = rows.select("*", F.size("vector").alias("size"), deal(wide, 2).alias("y"),
-                        F.explode(F.sequence(F.lit(0), F.lit(tall - 1))).alias("x"))
+    # Rows get their block before they are copied: all copies must carry the same one.
+    left = (queries.select("*", F.size("vector").alias("size"), deal(tall, 1).alias("x"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.lit(wide - 1))).alias("y")))
+    right = (rows.select("*", F.size("vector").alias("size"), deal(wide, 2).alias("y"))
+             .select("*", F.explode(F.sequence(F.lit(0), F.lit(tall - 1))).alias("x")))
     best = left.groupBy("size", "x", "y").cogroup(right.groupBy("size", "x", "y")).applyInPandas(
         _tile(k), "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

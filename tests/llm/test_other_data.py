@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import nearest_neighbours
 from tessera.llm.html_text import extract_text, visible_text
 from tessera.llm.nearest_neighbours import nearest
 from tessera.llm.piece_sampling import decode, default_model, load_vocabulary, sample_pieces
@@ -31,6 +32,18 @@ def test_nearest_equals_brute_force(spark):
     assert nearest(vectors.limit(0), "vec_id", "embedding", F.lit(True)).count() == 0
 
 
+def test_queries_meet_all_candidates_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "QUERY_BLOCK", 20)
+    monkeypatch.setattr(nearest_neighbours, "CANDIDATE_BLOCK", 100)
+    draw = random.Random(4)
+    rows = [(i, [draw.gauss(0, 1) for _ in range(6)]) for i in range(500)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding", F.col("id") % 5 == 0, k=7)
+    expected = {(q, n + 1, i) for q, a in rows if q % 5 == 0
+                for n, (_, i) in enumerate(sorted((-float((np.array(b) * a).sum()), i) for i, b in rows if i != q)[:7])}
+    got = [(r.query_id, r["rank"], r.id) for r in found.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the public tokenizers")
 def test_segmentations_decode_and_follow_their_probabilities(spark):
     vocabulary = load_vocabulary(default_model())
