@@ -11,28 +11,35 @@ with the same id. Both targets here turn that into an exactly-once effect.
 ``KeyedTable``
     A change-capture target (type 1 or type 2) partitioned by ``key_bucket`` =
     ``pmod(xxhash64(keys), buckets)``. A batch rewrites only the buckets its keys
-    touch: the batch's keys are re-derived from their stored rows plus the batch, the
-    other keys of those buckets are carried over unchanged, and the result is staged
-    and published with dynamic partition overwrite. A small pointer file names the staged
-    copy while it is being published. After a stop in between, when old buckets may be gone
-    and new ones not yet there, the next use of the table publishes that copy again first.
+    touch: its rows and the stored ones are re-derived together and written once, as a new
+    version of these buckets. A small file names the version in use of each bucket. It is
+    replaced when the new version is whole, so a stop at any time leaves the old or the new
+    table, and readers never see a mix; then the old version is removed.
     The re-derivation is a function of the set of change rows, so replaying a batch, or a
-    run landing twice, changes nothing. One writer per table is assumed; readers may see a
-    mix of old and new buckets while a publish is in progress.
+    run landing twice, changes nothing. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators import changes, quality
 from tessera.sources import files
 
 BATCH_COL = "batch_id"
 BUCKET_COL = "key_bucket"
+VERSION_COL = "version"
+#: Parts of a bucket that are merged, and stored, by tasks of their own.
+BUCKET_PARTS = 16
+#: Rows of a batch whose keys every executor can hold at once.
+SMALL_BATCH = 200_000
+#: Versions written by this process, which it may delete.
+_WRITTEN: set[str] = set()
 
 
 class BatchPartitionedTable:
@@ -82,7 +89,11 @@ def key_bucket(keys: tuple[str, ...], buckets: int) -> Column:
 
 
 class KeyedTable:
-    """A change-capture target stored as Parquet, partitioned by key bucket."""
+    """A change-capture target stored as Parquet, partitioned by key bucket.
+
+    Buckets that have no version yet are read from ``path`` itself, where a table may have been
+    written as a whole.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: changes.ChangeSpec,
                  buckets: int = 64, name: str | None = None):
@@ -91,60 +102,101 @@ class KeyedTable:
         self.spec = spec
         self.buckets = buckets
         self.name = name
-        self.staging = f"{self.path}.staging"
-        self.pointer = f"{self.staging}/publishing.txt"
+        self.versions = f"{self.path}.versions"
+        self.pointer = f"{self.versions}/_current.json"
 
-    def exists(self) -> bool:
-        self.recover()
-        return files.exists(self.spark, self.path)
+    def _current(self) -> dict:
+        """``buckets``: the version in use of each bucket, "" if it is empty; ``schema`` of the versions."""
+        return json.loads(files.read_text(self.spark, self.pointer) or '{"buckets": {}}')
 
-    def recover(self) -> None:
-        """Finish a publish that was stopped. The staged copy is whole, so redoing it is harmless."""
-        staged = files.read_text(self.spark, self.pointer)
-        if staged:
-            self._publish(staged)
-
-    def _publish(self, staged: str) -> None:
-        rows = self.spark.read.parquet(staged)
-        # Rebalancing keeps small buckets in one file and splits large ones over several tasks.
-        (rows.hint("rebalance", BUCKET_COL).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET_COL).parquet(self.path))
-        files.write_text(self.spark, self.pointer, "")
-        self.spark.catalog.refreshByPath(self.path)
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.pointer) or files.exists(self.spark, self.path)
+
+    def _in_use(self, buckets: list[int] | None = None) -> list[tuple[str, T.StructType, str]]:
+        """Folders that hold the rows in use, each with its columns and the condition that these rows meet."""
+        current, parts = self._current(), []
+        wanted = f"{BUCKET_COL} IN ({', '.join(map(str, buckets))})" if buckets else "true"
+        if "schema" in current:
+            by_version: dict[str, list[str]] = {}
+            for bucket, version in current["buckets"].items():
+                if version:
+                    by_version.setdefault(version, []).append(bucket)
+            used = " OR ".join(f"{VERSION_COL} = '{v}' AND {BUCKET_COL} IN ({', '.join(b)})" for v, b in by_version.items())
+            parts.append((self.versions, T.StructType.fromJson(current["schema"]), f"({used or 'false'}) AND {wanted}"))
+        if files.exists(self.spark, self.path):
+            replaced = ", ".join(current["buckets"])
+            rest = f"{BUCKET_COL} NOT IN ({replaced})" if replaced else "true"
+            parts.append((self.path, self.spark.read.parquet(self.path).schema, f"{rest} AND {wanted}"))
+        return parts
+
+    def _stored(self, buckets: list[int] | None = None) -> DataFrame:
+        rows = None
+        for path, schema, condition in self._in_use(buckets):
+            part = self.spark.read.schema(schema).parquet(path).where(condition).select(*self.spec.output_columns)
+            rows = part if rows is None else rows.unionByName(part)
+        return rows
 
     def read(self) -> DataFrame:
-        self.recover()
-        return self.spark.read.parquet(self.path).select(*self.spec.output_columns)
+        return self._stored()
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of change rows to the touched buckets."""
         spec = self.spec
-        rows = batch.select(*spec.columns).withColumn(BUCKET_COL, key_bucket(spec.keys, self.buckets))
+        new_rows = batch.select(*spec.columns)
         # At most `buckets` small integers: the partitions this batch can change.
-        touched = [r[0] for r in rows.select(BUCKET_COL).distinct().collect()]
+        found = new_rows.groupBy(key_bucket(spec.keys, self.buckets).alias(BUCKET_COL)).count().collect()
+        touched = [r[BUCKET_COL] for r in found]
         if not touched:
             return
-        new_rows = rows.drop(BUCKET_COL)
-        if self.exists():
-            stored = (self.spark.read.parquet(self.path)
-                      .where(F.col(BUCKET_COL).isin(touched)).drop(BUCKET_COL))
+        stored, kept = self._stored(touched) if self.exists() else None, None
+        if stored is not None and (spec.scd_type == 2 or sum(r["count"] for r in found) <= SMALL_BATCH):
             # Only the batch's keys are re-derived; other keys of the touched buckets are
             # carried over as stored, so the sort and window work scales with the batch.
             batch_keys = new_rows.select(*spec.keys).distinct()
-            changed = stored.join(batch_keys, list(spec.keys), "left_semi")
             kept = stored.join(batch_keys, list(spec.keys), "left_anti")
-            merged = (changes.merge_changes(changed, new_rows, spec)
-                      .unionByName(kept.select(*spec.output_columns)))
+            stored = stored.join(batch_keys, list(spec.keys), "left_semi")
+        if spec.scd_type == 1:
+            merged = self._latest(new_rows if stored is None else stored.unionByName(new_rows))
         else:
-            merged = changes.merge_changes(None, new_rows, spec)
-        merged = quality.expect_all_or_drop(merged, spec.rules)
-        merged = merged.withColumn(BUCKET_COL, key_bucket(spec.keys, self.buckets))
-        staged = f"{self.staging}/{batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.write.partitionBy(BUCKET_COL).parquet(staged)
-        files.write_text(self.spark, self.pointer, staged)
-        self._publish(staged)
-        files.remove_own(self.spark, staged)
+            merged = changes.merge_changes(stored, new_rows, spec).withColumn(BUCKET_COL, key_bucket(spec.keys, self.buckets))
+        if kept is not None:
+            merged = merged.unionByName(kept.withColumn(BUCKET_COL, key_bucket(spec.keys, self.buckets)))
+        if spec.scd_type == 2:
+            # Rebalancing keeps small buckets in one file and splits large ones over several tasks.
+            merged = merged.hint("rebalance", BUCKET_COL)
+        self._replace(quality.expect_all_or_drop(merged, spec.rules), touched, f"batch{batch_id}")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The latest row of each key, in tasks that hold parts of few buckets, so one shuffle serves merge and files."""
+        part = F.pmod(F.xxhash64(*self.spec.keys, F.lit(1)), F.lit(BUCKET_PARTS)).cast("int")
+        dealt = rows.withColumns({BUCKET_COL: key_bucket(self.spec.keys, self.buckets), "_part": part}).repartition(BUCKET_COL, "_part")
+        return changes.latest_per_key(dealt, self.spec, (BUCKET_COL, "_part")).drop("_part")
+
+    def _replace(self, rows: DataFrame, touched: list[int], label: str) -> None:
+        """Store whole buckets as a new version and use it from then on."""
+        version = f"{label}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.versions}/{VERSION_COL}={version}"
+        rows.write.partitionBy(BUCKET_COL).parquet(folder)
+        _WRITTEN.add(folder)
+        filled = {name.split("=")[1] for name in files.list_names(self.spark, folder) if name.startswith(BUCKET_COL)}
+        old = self._current()["buckets"]
+        new = {str(b): version if str(b) in filled else "" for b in touched}
+        schema = T.StructType([f for f in rows.schema if f.name != BUCKET_COL]).add(VERSION_COL, T.StringType()).add(BUCKET_COL, T.IntegerType())
+        files.write_text(self.spark, self.pointer, json.dumps({"buckets": old | new, "schema": schema.jsonValue()}))
+        self._publish({b: old.get(b) for b in new})
+
+    def _publish(self, replaced: dict[str, str | None]) -> None:
+        """Free what buckets held before, and name the new version in the session catalog."""
+        for bucket, version in replaced.items():
+            folder = f"{self.versions}/{VERSION_COL}={version}"
+            old = f"{folder if version else self.path}/{BUCKET_COL}={bucket}"
+            if version and folder in _WRITTEN:
+                files.remove_own(self.spark, old)
+            elif version != "" and files.exists(self.spark, old):
+                self.spark.read.parquet(old).limit(0).write.mode("overwrite").parquet(old)
+        for path in (self.versions, self.path):
+            self.spark.catalog.refreshByPath(path)
+        self.register()
 
     def read_quarantine(self) -> DataFrame:
         """Rows set apart by :meth:`quarantine`; a move that was tried again counts once."""
@@ -156,25 +208,20 @@ class KeyedTable:
         They are stored there before they leave this table, so a stop in between loses none.
         """
         keys = broken.select(*self.spec.keys).distinct()
-        touched = {r[0] for r in keys.select(key_bucket(self.spec.keys, self.buckets)).distinct().collect()}
+        touched = [r[0] for r in keys.select(key_bucket(self.spec.keys, self.buckets)).distinct().collect()]
         if not touched:
             return
-        self.recover()
-        stored = self.spark.read.parquet(self.path).where(F.col(BUCKET_COL).isin(*touched))
-        moved = stored.join(keys, list(self.spec.keys), "left_semi").select(*self.spec.output_columns)
-        moved.write.mode("append").parquet(f"{self.path}.quarantine")
-        rest = stored.join(keys, list(self.spec.keys), "left_anti")
-        staged = f"{self.staging}/quarantine-{uuid.uuid4().hex[:8]}"
-        rest.write.partitionBy(BUCKET_COL).parquet(staged)
-        left = {int(name.split("=")[1]) for name in files.list_names(self.spark, staged) if name.startswith(BUCKET_COL)}
-        if left:
-            files.write_text(self.spark, self.pointer, staged)
-            self._publish(staged)
-        for bucket in touched - left:  # publishing replaces only buckets that hold rows
-            rest.limit(0).drop(BUCKET_COL).write.mode("overwrite").parquet(f"{self.path}/{BUCKET_COL}={bucket}")
-        self.spark.catalog.refreshByPath(self.path)
-        files.remove_own(self.spark, staged)
+        stored = self._stored(touched)
+        stored.join(keys, list(self.spec.keys), "left_semi").write.mode("append").parquet(f"{self.path}.quarantine")
+        rest = stored.join(keys, list(self.spec.keys), "left_anti").withColumn(BUCKET_COL, key_bucket(self.spec.keys, self.buckets))
+        self._replace(rest.hint("rebalance", BUCKET_COL), touched, "quarantine")
 
     def register(self) -> None:
-        if self.name and self.exists() and not self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.createTable(self.name, path=self.path, source="parquet")
+        """Name the rows in use as a view of the session catalog."""
+        if not self.name or not self.exists():
+            return
+        if self.spark.catalog.tableExists(self.name) and self.spark.catalog.getTable(self.name).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {self.name}")  # an external table over one folder; its files stay
+        columns = ", ".join(f"`{c}`" for c in self.spec.output_columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS " + " UNION ALL ".join(
+            f"SELECT {columns} FROM parquet.`{path}` WHERE {condition}" for path, _, condition in self._in_use()))

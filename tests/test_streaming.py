@@ -1,12 +1,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import changes, reconcile
 from tessera.sources.schema import SchemaStore
-from tessera.streaming import flows
+from tessera.streaming import flows, sinks
 from tessera.streaming.sinks import BUCKET_COL, BatchPartitionedTable, KeyedTable, key_bucket
 
 SCHEMA = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType()),
@@ -185,6 +186,21 @@ def test_stop_while_publishing_loses_no_key(spark, scratch, monkeypatch):
     assert sorted(tuple(r) for r in again.read().collect()) == [(1, "a", 1), (2, "B", 2), (3, "c", 2)]
 
 
+def test_batch_is_written_once_and_replaces_what_it_touches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "SMALL_BATCH", 2)
+    spec = changes.ChangeSpec(name="t", keys=("k",), sequence="landed", columns=("k", "v", "landed"), scd_type=1)
+    target, writes, write = KeyedTable(spark, f"{scratch}/gold", spec, buckets=2), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *args, **kw: (writes.append(path), write(self, path, *args, **kw))[1])
+    target.upsert(spark.createDataFrame([(k, "a", 1) for k in range(20)], SCHEMA), 0)
+    target.upsert(spark.createDataFrame([(k, "b", k % 3) for k in range(10)], SCHEMA), 1)  # a large batch
+    target.upsert(spark.createDataFrame([(19, "c", 2), (None, "d", 2)], SCHEMA), 2)  # a small one
+    assert len(writes) == 3
+    expected = {(k, "b" if k < 10 and k % 3 else "a", max(1, k % 3) if k < 10 else 1) for k in range(19)} | {(19, "c", 2)}
+    assert sorted(tuple(r) for r in target.read().collect()) == sorted(expected)
+    stored = [f for f in Path(scratch).glob("gold*/**/*.parquet")]
+    assert sum(spark.read.parquet(str(f)).count() for f in stored) == 20
+
+
 def test_changed_column_stops_no_start_and_is_rescued(spark, scratch):
     bronze, target = f"{scratch}/bronze", BatchPartitionedTable(spark, f"{scratch}/silver")
     store = SchemaStore(spark, f"{scratch}/schema")
