@@ -40,6 +40,7 @@ def missed_rows(source: DataFrame, landed: DataFrame, spec: ChangeSpec) -> DataF
 
     differing = (cells(ours, "source").join(cells(theirs, "landed"), _CELL, "left")
                  .where(~F.col("source").eqNullSafe(F.col("landed"))).select(*_CELL))
+    differing = F.broadcast(differing)  # few: days times groups, however many rows they hold
     known = theirs.join(differing, _CELL, "left_semi").select("_row").distinct()
     return ours.join(differing, _CELL, "left_semi").join(known, "_row", "left_anti").select(*source.columns)
 

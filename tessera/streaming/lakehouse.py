@@ -237,10 +237,15 @@ class Lakehouse:
         # Rows older than the stored version cannot change gold; those as old may win a tie.
         newer = (reconcile.missed_rows(source, landed, spec).alias("r")
                  .join(gold.select(*spec.keys, F.col(spec.sequence).alias("_stored")), list(spec.keys), "left")
-                 .where(F.col("_stored").isNull() | (F.col(spec.sequence) >= F.col("_stored"))).select(*source.columns))
+                 .where(F.col("_stored").isNull() | (F.col(spec.sequence) >= F.col("_stored")))
+                 .select(*source.columns, "_stored").persist())
         report = f"{self.root}/repairs/{table}/{run.rsplit('_', 1)[-1]}"
-        extract.land(newer, run)
-        reconcile.behind(self.spark.read.schema(source.schema).parquet(run), gold, spec).write.parquet(report)
+        try:
+            extract.land(newer.select(*source.columns), run)
+            known = newer.where("_stored IS NOT NULL").select(*spec.keys, F.col("_stored").alias(spec.sequence)).distinct()
+            reconcile.behind(newer, known, spec).write.parquet(report)
+        finally:
+            newer.unpersist()
         found = self.spark.read.parquet(report)
         if self.spark.read.schema(source.schema).parquet(run).isEmpty():
             files.remove_own(self.spark, run)
