@@ -71,22 +71,24 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
 
 
 class _Lattice(NamedTuple):
-    """Edges by their start.
+    """Edges by their start: ``first`` is each start's first edge.
 
-    ``upto`` is the share of a start's paths that take an edge up to this, ``rest`` the log share
-    of those that take another one.
+    ``share`` is the log share of a start's paths that take an edge, ``upto`` the share of those that
+    take one up to this; ``alone`` marks edges without another choice.
     """
 
     starts: np.ndarray
     first: np.ndarray
-    begin: np.ndarray
     upto: np.ndarray
     to: np.ndarray
     piece: np.ndarray
     share: np.ndarray
-    rest: np.ndarray
+    alone: np.ndarray
     last: np.ndarray
 
+    def begin(self, edge: int) -> int:
+        return int(np.searchsorted(self.first, edge, side="right")) - 1
+
 
 class _Index:
     """Looks up all pieces in a buffer at once, by running hashes."""
@@ -113,7 +115,9 @@ class _Index:
 
     def sums(self, data):
         powers, inverse = _sized(_BYTE_STEP, len(data) + 1)
-        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.values[data] * powers[:len(data)], dtype=np.uint64)]), inverse
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.multiply(self.values[data], powers[:len(data)], out=sums[1:])
+        return np.cumsum(sums, out=sums), inverse
 
     def lattice(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Lattice:
         """The pieces of every unit of the buffer, with each one's share of the paths from its start."""
@@ -122,10 +126,12 @@ class _Index:
             after = max(unit + 1, int(np.searchsorted(ends, place + PART, side="right")))
             end = int(ends[after - 1])
             part = self._part(data[place:end], starts[unit:after] - place, ends[unit:after] - place)
-            parts.append(part._replace(starts=part.starts + place, first=part.first[:-1] + edge, begin=part.begin + place,
+            parts.append(part._replace(starts=part.starts + place, first=part.first[:-1] + edge,
                                        to=part.to + place, last=part.last + place))
             unit, place, edge = after, end, edge + len(part.piece)
-        whole = _Lattice(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+        columns = list(zip(*parts, strict=True))
+        parts.clear()  # each column's parts are freed once it is whole
+        whole = _Lattice(*(np.concatenate(columns.pop(0)) for _ in _Lattice._fields))
         return whole._replace(first=np.append(whole.first, edge))
 
     def _part(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Lattice:
@@ -181,9 +187,7 @@ class _Index:
         run = np.concatenate([[0.0], np.cumsum(np.exp(share))])
         upto = run[1:] - run[first[begin]]
         upto[first[1:][choices > 0] - 1] = np.inf
-        with np.errstate(divide="ignore"):
-            rest = np.where(choices[begin] > 1, np.log(-np.expm1(share)), -np.inf)
-        return _Lattice(starts, first, begin, upto, to, piece, share, rest, limit)
+        return _Lattice(starts, first, upto, to.astype(np.int32), piece.astype(np.int32), share, choices[begin] == 1, limit.astype(np.int32))
 
 
 def _mixed(*parts, state=np.zeros(1, np.uint64)) -> np.ndarray:
@@ -234,9 +238,11 @@ class _Path(NamedTuple):
 
 def _opened(lattice, edges, units, value, turned, barred, seed, sample) -> _Path:
     """A drawn path with a value for each set of paths that leave it first at some piece."""
-    share, rest = lattice.share[edges], lattice.rest[edges]
+    share = lattice.share[edges]
+    with np.errstate(divide="ignore"):  # the log share of the paths that take another edge
+        rest = np.where(lattice.alone[edges], -np.inf, np.log(-np.expm1(share)))
     if turned >= 0:
-        begin = lattice.begin[edges[turned]]
+        begin = lattice.begin(edges[turned])
         left = 1.0 - np.exp(lattice.share[barred]).sum()
         more = len(barred) < lattice.first[begin + 1] - lattice.first[begin]
         rest[turned] = np.log(left) if more and left > 0 else -np.inf
@@ -283,7 +289,7 @@ def segmentations(texts: list[bytes], seeds: np.ndarray, index: _Index, k: int)
             turn = int(best.turns.argmax())
             best.turns[turn] = -np.inf
             barred = best.barred if turn == best.turned else [int(best.edges[turn])]
-            start = int(lattice.begin[best.edges[turn]])
+            start = lattice.begin(best.edges[turn])
             open_edges = np.setdiff1d(np.arange(lattice.first[start], lattice.first[start + 1]), barred)
             chance = np.cumsum(np.exp(lattice.share[open_edges]))
             draw = _uniform(seeds[i], sample, 5, turn)[0] * chance[-1]
@@ -295,7 +301,7 @@ def segmentations(texts: list[bytes], seeds: np.ndarray, index: _Index, k: int)
         at, names, who = [], [], []
         for n, (i, best, turn, _, _, edge) in enumerate(turns):
             unit = int(best.units[turn])
-            inside = lattice.to[edge] < lattice.last[lattice.begin[edge]]
+            inside = lattice.to[edge] < lattice.last[lattice.begin(edge)]
             at.append(np.concatenate([[lattice.to[edge]] if inside else [], origin[unit + 1:bounds[i + 1]]]).astype(np.int64))
             names.append(np.arange(unit + (not inside), bounds[i + 1]))
             who.append(np.full(len(names[-1]), n))

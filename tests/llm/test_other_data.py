@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import nearest_neighbours
+from tessera.llm import nearest_neighbours, piece_sampling
 from tessera.llm.html_text import extract_text, visible_text
 from tessera.llm.nearest_neighbours import nearest
 from tessera.llm.piece_sampling import decode, default_model, load_vocabulary, sample_pieces
@@ -65,6 +65,13 @@ def test_segmentations_decode_and_follow_their_probabilities(spark):
     assert again == found
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the public tokenizers")
+def test_lattice_holds_few_bytes_an_edge():
+    data = np.frombuffer(b" the houses are standing there" * 50, np.uint8)
+    lattice = piece_sampling._Index(load_vocabulary(default_model())).lattice(data, np.flatnonzero(data == 32), np.append(np.flatnonzero(data == 32)[1:], len(data)))
+    assert sum(column.nbytes for column in lattice) < 40 * len(lattice.piece)
+
+
 def test_visible_text_is_laid_out():
     page = ("<head><title>no</title></head><p>a<p>b <b>c</b><ul><li>x<li>y<ol><li>1<li>2</ol></ul>"
             "<table><tr><td>ab<td>c<tr><td>d<td>efg</table>t &amp; u<div hidden>no<div>n</div></div>yes"
