@@ -26,6 +26,8 @@ from tessera.sources.tables import read_table
 
 BUCKETS, SIZE = 1 << 13, 16
 EPOCHS, BATCH, RATE = 60, 64, 0.5
+#: Texts of the calibration that are scored together.
+CALIBRATED = 1024
 #: Languages learned at most, the most frequent first.
 LABELS = 400
 UNKNOWN = "und"
@@ -54,13 +56,34 @@ def _counted(batches):
         for at, part in slices(batch.column("text")):
             found, starts = subwords(part.to_pylist())
             ends = [*starts[1:], len(found)]
-            shares = [(np.bincount(found[a:b], minlength=BUCKETS) / (b - a)).astype(np.float32).tobytes()
-                      for a, b in zip(starts, ends, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("label").slice(at, len(part)), pa.array(shares)], ["label", "shares"])
+            counts = [np.bincount(found[a:b], minlength=BUCKETS) for a, b in zip(starts, ends, strict=True)]
+            buckets = [np.flatnonzero(x) for x in counts]
+            shares = [(x[own] / x.sum()).astype(np.float32).tobytes() for x, own in zip(counts, buckets, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label").slice(at, len(part)), pa.array([x.astype(np.int16).tobytes() for x in buckets], pa.binary()),
+                 pa.array(shares, pa.binary())], ["label", "buckets", "shares"])
 
 
-def fit(shares: np.ndarray, targets: np.ndarray, labels: list[str]) -> LanguageModel:
-    """Train on rows of subword shares; every fifth row calibrates."""
+class SubwordShares:
+    """Each text's share of every subword bucket. Only buckets that a text has are held, a small part of all."""
+
+    def __init__(self, buckets: list[bytes], shares: list[bytes]):
+        self.texts = list(zip(buckets, shares, strict=True))
+
+    def __len__(self) -> int:
+        return len(self.texts)
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        """Full rows of the chosen texts."""
+        out = np.zeros((len(rows), BUCKETS), np.float32)
+        for row, text in zip(out, rows.tolist(), strict=True):
+            buckets, shares = self.texts[text]
+            row[np.frombuffer(buckets, np.int16)] = np.frombuffer(shares, np.float32)
+        return out
+
+
+def fit(shares: SubwordShares, targets: np.ndarray, labels: list[str]) -> LanguageModel:
+    """Train on the subword shares of texts; every fifth text calibrates."""
     draw = np.random.default_rng(0)
     order = draw.permutation(len(shares))
     kept, train = order[::5], np.setdiff1d(order, order[::5])
@@ -69,16 +92,17 @@ def fit(shares: np.ndarray, targets: np.ndarray, labels: list[str]) -> LanguageM
     for epoch in range(EPOCHS):
         rate = RATE * (1 - epoch / EPOCHS)
         for rows in np.array_split(draw.permutation(train), max(1, len(train) // BATCH)):
-            mean = shares[rows] @ embed
+            own = shares[rows]
+            mean = own @ embed
             error = softmax(mean @ layer + bias)
             error[np.arange(len(rows)), targets[rows]] -= 1
             error /= max(1, len(rows))
             back = error @ layer.T
             layer -= rate * 20 * (mean.T @ error)
             bias -= rate * error.sum(axis=0)
-            embed -= rate * 200 * (shares[rows].T @ back)
+            embed -= rate * 200 * (own.T @ back)
     table = embed @ layer
-    raw = shares[kept] @ table + bias
+    raw = np.concatenate([shares[rows] @ table for rows in np.array_split(kept, len(kept) // CALIBRATED + 1)]) + bias
     heats = np.geomspace(0.25, 16, 25)
     own = np.arange(len(kept)), targets[kept]
     losses = [-np.log(softmax(raw / t)[own] + 1e-12).sum() for t in heats]
@@ -107,11 +131,11 @@ def train(docs: DataFrame, id_col: str, text_col: str, label_col: str, per_label
     for label, count in counts.items():
         share = F.when(F.col("label") == label, per_label / count).otherwise(share)
     chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
-    found = chosen.select("label", "text").mapInArrow(_counted, "label string, shares binary").toArrow()
+    found = chosen.select("label", "text").mapInArrow(_counted, "label string, buckets binary, shares binary").toArrow()
     if not found.num_rows:
         return None
     labels = sorted(set(found["label"].to_pylist()))
-    shares = np.frombuffer(b"".join(found["shares"].to_pylist()), np.float32).reshape(-1, BUCKETS)
+    shares = SubwordShares(found["buckets"].to_pylist(), found["shares"].to_pylist())
     return fit(shares, np.searchsorted(labels, found["label"].to_pylist()), labels)
 
 

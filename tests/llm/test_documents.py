@@ -1,6 +1,7 @@
 """Operators on document texts, against brute-force versions on small made-up rows."""
 
 import hashlib
+import pickle
 import re
 from itertools import pairwise, product
 
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import language_id
 from tessera.llm.decontamination import contamination
 from tessera.llm.hidden_markov import Model, expected, language_scores, likelihoods, normalised
 from tessera.llm.jaccard_join import near_copies
@@ -137,6 +139,15 @@ def test_languages_of_held_out_rows(spark, words):
     assert identify(docs, "doc_id", "text", train(docs.limit(0), "doc_id", "text", "lang")).where("accepted").count() == 0
 
 
+def test_language_training_gathers_only_subwords_that_texts_have(spark, words, monkeypatch):
+    gathered = []
+    monkeypatch.setattr(language_id, "fit", lambda shares, targets, labels: gathered.append(shares))
+    docs = spark.createDataFrame([(i, " ".join(words(9)), "ab"[i % 2]) for i in range(200)], "doc_id long, text string, lang string")
+    train(docs, "doc_id", "text", "lang")
+    assert len(gathered[0]) == 200 and len(pickle.dumps(gathered[0])) < 200 * 1000
+    assert np.allclose(gathered[0][np.arange(200)].sum(axis=1), 1)
+
+
 def test_personal_data_and_the_words_that_disclose_it(spark, words):
     # Names, addresses and numbers are made up for the test.
     rows = [(i, f"{' '.join(words(9))} mr zorbax {' '.join(words(1))} writes to z@mail.example.com {' '.join(words(9))} the end") for i in range(6)]
