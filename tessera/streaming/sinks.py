@@ -12,9 +12,10 @@ with the same id. Both targets here turn that into an exactly-once effect.
     A change-capture target (type 1 or type 2) partitioned by ``key_bucket`` =
     ``pmod(xxhash64(keys), buckets)``. A batch rewrites only the buckets its keys
     touch: its rows and the stored ones are re-derived together and written once, as a new
-    version of these buckets. A small file names the version in use of each bucket. It is
-    replaced when the new version is whole, so a stop at any time leaves the old or the new
-    table, and readers never see a mix; then the old version is removed.
+    version of these buckets. A type 1 batch that is small beside the table and brings nothing
+    new, such as a run landed twice, writes nothing. A small file names the version in use of
+    each bucket. It is replaced when the new version is whole, so a stop at any time leaves the
+    old or the new table, and readers never see a mix; then the old version is removed.
     The re-derivation is a function of the set of change rows, so replaying a batch, or a
     run landing twice, changes nothing. One writer per table is assumed.
 """
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,9 @@ VERSION_COL = "version"
 BUCKET_PARTS = 16
 #: Rows of a batch whose keys every executor can hold at once.
 SMALL_BATCH = 200_000
+#: A type 1 batch of up to so many small ones is first cut down to the rows that change the table,
+#: if the table has ``LARGER`` times its rows.
+PASSES, LARGER = 4, 10
 #: Versions written by this process, which it may delete.
 _WRITTEN: set[str] = set()
 
@@ -148,8 +153,12 @@ class KeyedTable:
         touched = [r[BUCKET_COL] for r in found]
         if not touched:
             return
-        stored, kept = self._stored(touched) if self.exists() else None, None
-        if stored is not None and (spec.scd_type == 2 or sum(r["count"] for r in found) <= SMALL_BATCH):
+        stored, kept, rows = self._stored(touched) if self.exists() else None, None, sum(r["count"] for r in found)
+        if stored is not None and spec.scd_type == 1 and (
+                rows <= SMALL_BATCH or (rows <= PASSES * SMALL_BATCH and LARGER * rows <= stored.count())):
+            self._upsert_changed(self._changed(stored, new_rows, rows).persist(), batch_id)
+            return
+        if stored is not None and spec.scd_type == 2:
             # Only the batch's keys are re-derived; other keys of the touched buckets are
             # carried over as stored, so the sort and window work scales with the batch.
             batch_keys = new_rows.select(*spec.keys).distinct()
@@ -166,6 +175,35 @@ class KeyedTable:
             merged = merged.hint("rebalance", BUCKET_COL)
         self._replace(quality.expect_all_or_drop(merged, spec.rules), touched, f"batch{batch_id}")
 
+    def _changed(self, stored: DataFrame, new_rows: DataFrame, rows: int) -> DataFrame:
+        """The latest rows of a type 1 batch's keys, as far as they are not stored already.
+
+        Stored rows are looked up by as many keys at a time as every executor can hold, so they are not shuffled.
+        """
+        keys, parts = new_rows.select(*self.spec.keys).distinct(), -(-rows // SMALL_BATCH)
+        part = F.pmod(F.xxhash64(*self.spec.keys), F.lit(parts))
+        before = reduce(DataFrame.unionByName, [
+            stored.join(F.broadcast(keys.where(part == n)), list(self.spec.keys), "left_semi") for n in range(parts)])
+        return changes.latest_per_key(before.unionByName(new_rows), self.spec).exceptAll(before)
+
+    def _upsert_changed(self, changed: DataFrame, batch_id: int) -> None:
+        """Put changed rows, one a key, in place of the stored ones of their keys."""
+        spec, bucket = self.spec, key_bucket(self.spec.keys, self.buckets)
+        try:
+            found = changed.groupBy(bucket.alias(BUCKET_COL)).count().collect()
+            touched = [r[BUCKET_COL] for r in found]
+            if not touched:
+                return
+            stored = self._stored(touched)
+            if sum(r["count"] for r in found) <= SMALL_BATCH:
+                kept = stored.join(F.broadcast(changed.select(*spec.keys)), list(spec.keys), "left_anti")
+                merged = kept.unionByName(changed).withColumn(BUCKET_COL, bucket)
+            else:
+                merged = self._latest(stored.unionByName(changed))
+            self._replace(quality.expect_all_or_drop(merged, spec.rules), touched, f"batch{batch_id}")
+        finally:
+            changed.unpersist()
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         """The latest row of each key, in tasks that hold parts of few buckets, so one shuffle serves merge and files."""
         part = F.pmod(F.xxhash64(*self.spec.keys, F.lit(1)), F.lit(BUCKET_PARTS)).cast("int")

@@ -201,6 +201,22 @@ def test_batch_is_written_once_and_replaces_what_it_touches(spark, scratch, monk
     assert sum(spark.read.parquet(str(f)).count() for f in stored) == 20
 
 
+def test_batch_without_news_writes_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "SMALL_BATCH", 5)
+    spec = changes.ChangeSpec(name="t", keys=("k",), sequence="landed", columns=("k", "v", "landed"), scd_type=1)
+    target, writes, write = KeyedTable(spark, f"{scratch}/gold", spec, buckets=2), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *args, **kw: (writes.append(path), write(self, path, *args, **kw))[1])
+    first = spark.createDataFrame([(k, "a" if k else None, 1) for k in range(12)], SCHEMA)
+    target.upsert(first.unionByName(spark.createDataFrame([(k, "b", 1) for k in range(12, 120)], SCHEMA)), 0)
+    target.upsert(first, 1)  # more keys than are looked up at once
+    target.upsert(spark.createDataFrame([(3, "z", 0), (4, None, 1), (None, "n", 9)], SCHEMA), 2)  # older, lesser and without a key
+    assert len(writes) == 1
+    target.upsert(first.withColumn("landed", F.expr("landed + IF(k < 7, 1, -1)").cast("int")), 3)
+    assert len(writes) == 2
+    assert {tuple(r) for r in target.read().where("k < 12").collect()} == {(k, "a" if k else None, 2 if k < 7 else 1) for k in range(12)}
+    assert target.read().count() == 120
+
+
 def test_changed_column_stops_no_start_and_is_rescued(spark, scratch):
     bronze, target = f"{scratch}/bronze", BatchPartitionedTable(spark, f"{scratch}/silver")
     store = SchemaStore(spark, f"{scratch}/schema")
