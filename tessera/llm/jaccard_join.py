@@ -8,10 +8,14 @@ share a partition signature (``part_enum``) are candidates:
 1. each signature's nodes are compared with one of them, its centre, by byte sketches;
 2. each node is compared exactly with the least centre left, then with those centres that the links
    found so far have not joined to it; links contract the nodes into components;
-3. where a signature still joins several components, sketches tell which of them may be linked;
-   these form clusters, whose nodes are compared exactly across components, in blocks of bounded size.
+3. where a signature still joins several components, sketches tell which of its nodes may have a link
+   to another one; these are compared exactly, across components.
 
-A large group of near copies thus costs about one comparison for each copy, and still no
+Near copies share many signatures but few centres. So in the last step all nodes that share a centre
+meet at once, in blocks of bounded size, and two nodes that share several centres count for the least
+one only. A node is handed on once for each centre, however large the group.
+
+A large group of near copies thus costs about one exact comparison for each copy, and still no
 link between components is lost. Blocks hand on only links that join two components, fewer than
 they have nodes. Features and nodes are 64-bit fingerprints.
 
@@ -34,7 +38,7 @@ from tessera.llm.scratch import Scratch
 from tessera.llm.words import hash_words, mix, ngrams, slices
 from tessera.sources.tables import read_table
 
-#: Nodes of a signature or cluster that one task compares with as many others.
+#: Nodes of a centre that one task compares with as many others.
 BLOCK = 512
 #: Part of the shingle domain searched for shingles of one node alone, as a multiple of the
 #: share of its shingles in which a node may differ from a similar one.
@@ -128,34 +132,41 @@ def _joining(part: np.ndarray, i: int, hits: np.ndarray) -> np.ndarray:
     return hits[first[other]]
 
 
+def _sharing(lists: pa.ListArray, wanted: np.ndarray) -> np.ndarray:
+    """Which of the lists hold one of the wanted values."""
+    ends = np.concatenate([[0], np.cumsum(np.isin(lists.flatten().to_numpy(), wanted))])
+    offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    return ends[offsets[1:]] > ends[offsets[:-1]]
+
+
 def _across(percent: int):
-    """Nodes of a block with a possible link to another component: ``(node, component, other)``.
+    """Nodes of a block with a possible link to another component, each once.
 
-    The rows connect all components that such links may join.
+    Blocks come with every block of their centre in turn, first with themselves.
     """
     def run(batches):
+        key = None
         for batch in batches:
             out = [np.zeros((3, 0), np.int64)]
-            for rows in batch.column("rows"):
-                fields = rows.values
+            for centre, block, home, rows in zip(*map(batch.column, ("centre", "block", "own", "rows")), strict=True):
+                fields, centre = rows.values, centre.as_py()
                 size, node, component = (fields.field(x).to_numpy() for x in ("size", "node", "component"))
-                drawn = folded(fields.field("sketch").to_pylist())
-                _, place, counts = np.unique(component, return_inverse=True, return_counts=True)
-                order = np.argsort(place == counts.argmax(), kind="stable")
-                size, node, component, drawn = size[order], node[order], component[order], drawn[order]
-                part, touched = component.copy(), np.zeros(len(node), bool)
-                for i in range(len(node) - 1):
-                    others = np.flatnonzero(component[i + 1:] != component[i]) + i + 1
-                    if not len(others):
-                        continue
-                    near = difference(drawn[i], drawn[others]) <= _most_different(size[others], size[i], percent)
-                    hits = others[near]
-                    if len(hits):
-                        touched[i] = touched[hits] = True
-                        joined = _joining(part, i, hits)
-                        out.append(np.stack([np.full(len(joined), node[i]), np.full(len(joined), component[i]), component[joined]]))
-                out.append(np.stack([node[touched], component[touched], component[touched]]))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(out, axis=1)], ["node", "component", "other"])
+                sketches, centres = fields.field("sketch").to_pylist(), fields.field("centres")
+                if key != (centre, block.as_py()):
+                    key, own = (centre, block.as_py()), (size, node, component, sketches, centres)
+                    waiting = np.full(len(node), home == block)  # no node at all may be in a block
+                drawn = folded([*own[3], *sketches])
+                mine, drawn = drawn[:len(waiting)], drawn[len(waiting):]
+                found = np.zeros(len(waiting), bool)
+                for i in np.flatnonzero(waiting):
+                    others = np.flatnonzero(component != own[2][i])
+                    near = others[difference(mine[i], drawn[others]) <= _most_different(size[others], own[0][i], percent)]
+                    if len(near):
+                        shared = own[4][i].values.to_numpy()
+                        found[i] = not _sharing(centres.take(pa.array(near)), shared[shared < centre]).all()
+                waiting &= ~found
+                out.append(np.stack([np.full(found.sum(), centre), own[1][found], own[2][found]]))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(out, axis=1)], ["centre", "node", "component"])
     return run
 
 
@@ -179,10 +190,15 @@ def _compared(percent: int):
     return run
 
 
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Deal each centre's nodes into ``blocks`` blocks; a node is in its ``own`` one."""
+    sizes = rows.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return rows.join(sizes, "centre").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+
+
 def _paired(rows: DataFrame) -> DataFrame:
-    """Deal a group's nodes into blocks: ``x`` and ``y`` name two blocks that meet; each pair of nodes meets."""
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    return (rows.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    """Let blocks meet: ``x`` and ``y`` name two of them; each pair of a centre's nodes meets."""
+    return (rows.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"x": F.least("own", "with"), "y": F.greatest("own", "with")}))
 
 
@@ -232,33 +248,33 @@ def near_copies(docs: DataFrame, id_col: str, text_col: str, percent: int = 80,
         .mapInArrow(_possible(percent), "a long, b long"), "near")
     first = scratch.save(_linked(near.groupBy("b").agg(F.min("a").alias("a")), features, percent), "first")
     joined = components(first, scratch, "joined")
-    apart = (near.join(joined.toDF("a", "part_a"), "a", "left").join(joined.toDF("b", "part_b"), "b", "left")
-             .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b"))
-    links = scratch.save(first.unionByName(_linked(apart, features, percent)), "links")
+    others = (near.join(joined.toDF("a", "part_a"), "a", "left").join(joined.toDF("b", "part_b"), "b", "left")
+              .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b"))
+    links = scratch.save(first.unionByName(_linked(others, features, percent)), "links")
     parts = components(links, scratch, "parts")
 
+    # A centre has been compared with all nodes of its signatures; the others have yet to meet.
     placed = scratch.save(
-        members.join(parts, "node", "left")
-        .select("signature", "node", F.coalesce("component", "node").alias("component")), "placed")
-    # Of two nodes, one is the centre, so they have been compared.
-    split = (placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                             F.count("*").alias("n"))
-             .where("x < y and n > 2").select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    blocks = (_paired(placed.join(split, "signature").join(drawn, "node")).groupBy("signature", "x", "y")
-              .agg(F.collect_list(F.struct("node", "component", "size", "sketch")).alias("rows")))
+        members.where("node != centre").join(parts, "node", "left")
+        .select("signature", "centre", "node", F.coalesce("component", "node").alias("component")), "placed")
+    scratch.drop("members")
+    split = (placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x < y").select("signature"))
+    apart = scratch.save(placed.join(split, "signature").groupBy("node").agg(
+        F.min("component").alias("component"), F.collect_set("centre").alias("centres")), "apart")
+    met = apart.withColumn("centre", F.explode("centres"))
+    blocks = (_blocks(met).join(drawn, "node").groupBy("centre", "own", "blocks")
+              .agg(F.collect_list(F.struct("node", "component", "size", "sketch", "centres")).alias("rows")))
+    meetings = (blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).repartition("centre", "block")
+                .sortWithinPartitions("centre", "block", F.col("own") != F.col("block")))
     possible = scratch.save(
-        blocks.select("rows").mapInArrow(_across(percent), "node long, component long, other long").distinct(), "possible")
-    clusters = components(possible.select(F.col("component").alias("a"), F.col("other").alias("b")), scratch, "clusters")
-    near_nodes = scratch.save(
-        possible.select("node", "component").distinct().join(clusters.toDF("component", "cluster"), "component", "left")
-        .withColumn("cluster", F.coalesce("cluster", "component")), "near-nodes")
-    sizes = near_nodes.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+        meetings.mapInArrow(_across(percent), "centre long, node long, component long"), "possible")
     more = scratch.save(
-        _paired(near_nodes.join(sizes, "cluster").join(features.select("node", "features"), "node"))
-        .select("cluster", "x", "y", "node", "component", "features")
-        .groupBy("cluster", "x", "y").applyInPandas(_compared(percent), "a long, b long"), "more")
+        _paired(_blocks(possible).join(features.select("node", "features"), "node"))
+        .select("centre", "x", "y", "node", "component", "features")
+        .groupBy("centre", "x", "y").applyInPandas(_compared(percent), "a long, b long"), "more")
     whole = components(links.unionByName(more), scratch, "whole")
-    scratch.drop("one", "members", "features", "near", "first", "links", "placed", "possible", "near-nodes", "more")
+    scratch.drop("one", "features", "near", "first", "links", "placed", "apart", "possible", "more")
 
     labelled = (sets.select("id", "size", F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("node")).alias("node"))
                 .join(whole, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import language_id
+from tessera.llm import jaccard_join, language_id
 from tessera.llm.decontamination import contamination
 from tessera.llm.hidden_markov import Model, expected, language_scores, likelihoods, normalised
 from tessera.llm.jaccard_join import near_copies
@@ -59,6 +59,34 @@ def test_near_copies_finds_every_link(corpus, percent, size):
     assert {(r.id, r.size, r.component) for r in found if r.id is not None} == {(i, len(s), least[i]) for i, s in sets.items()}
 
 
+def test_near_copies_are_handed_on_once_however_many_blocks_meet(spark, words, monkeypatch):
+    base, handed_on, across = words(120), spark.sparkContext.accumulator(0), jaccard_join._across
+    texts = {i: list(base) for i in range(90)}
+    for i, text in texts.items():
+        text[7 * i % 120], text[(11 * i + 40) % 120] = f"edit{i}", f"change{i}"
+    sets = {i: {tuple(w[j:j + 5]) for j in range(116)} for i, w in texts.items()}
+    least = {i: i for i in sets}
+    for _ in range(9):
+        for a, b in product(sets, sets):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                least[a] = least[b] = min(least[a], least[b])
+
+    def counted(percent):
+        run = across(percent)
+
+        def count(batches):
+            for batch in run(batches):
+                handed_on.add(batch.num_rows)
+                yield batch
+        return count
+
+    monkeypatch.setattr(jaccard_join, "BLOCK", 8)
+    monkeypatch.setattr(jaccard_join, "_across", counted)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    assert {r.id: r.component for r in near_copies(docs, "doc_id", "text").collect()} == least
+    assert 0 < handed_on.value <= 5 * len(texts)
+
+
 @pytest.mark.parametrize("length", [10, 50, 110])
 def test_repeated_passages_go(corpus, length):
     rows, first = _rows(corpus), {}
