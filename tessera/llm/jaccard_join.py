@@ -15,7 +15,7 @@ Near copies share many signatures but few centres. So in the last step all nodes
 meet at once, in blocks of bounded size, and two nodes that share several centres count for the least
 one only. A node is handed on once for each centre, however large the group.
 
-A large group of near copies thus costs about one exact comparison for each copy, and still no
+Near copies that a centre links thus cost about one exact comparison each, and still no
 link between components is lost. Blocks hand on only links that join two components, fewer than
 they have nodes. Features and nodes are 64-bit fingerprints.
 
