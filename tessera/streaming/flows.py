@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import quality
 from tessera.sources.schema import SchemaStore, fitted_read
-from tessera.streaming.sinks import BatchPartitionedTable, KeyedTable
+from tessera.streaming.sinks import CODEC, BatchPartitionedTable, KeyedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -171,11 +171,13 @@ def rules_flow(stream: DataFrame, rules: quality.Rules, path: str, checkpoint: s
     Rejected rows stay with the names of the rules they break, so drops can be counted at any
     time and a replayed batch cannot count them twice.
     """
+    # A task keeps a file open for each of the two folders; otherwise it would sort all its rows by folder.
+    stream.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
     broken = F.array_compact(F.array(*[
         F.when(~quality.rule_passes(predicate), F.lit(name)) for name, predicate in rules.items()]).cast("array<string>"))
     staged = stream.withColumn(BROKEN, broken).withColumn(ACCEPTED, F.size(BROKEN) == 0)
     writer = (staged.writeStream.format("parquet").outputMode("append").partitionBy(ACCEPTED)
-              .option("checkpointLocation", checkpoint).option("path", path))
+              .option("compression", CODEC).option("checkpointLocation", checkpoint).option("path", path))
     return _finish(_trigger(writer, trigger).start(), trigger)
 
 
@@ -196,13 +198,17 @@ def change_flow(stream: DataFrame, transform: Transform, target: KeyedTable,
     """Apply each micro-batch of change rows to a type 1 / type 2 target.
 
     The target's rules are checked on the incoming rows (failures counted per batch
-    when ``metrics`` is given), and by the target on the rows it is about to store.
+    when ``metrics`` is given), and by the target on the rows it is about to store. A batch is
+    read more than once, so the stream must not keep state.
     """
     rules = target.spec.rules
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (touched buckets, then the merge): keep it once.
-        rows = transform(batch).persist()
+        rows = transform(batch)
+        if target.spec.scd_type == 2:
+            # A history needs its rows several times. A type 1 merge reads only the keys beforehand,
+            # which takes less than keeping whole rows.
+            rows = rows.persist()
         try:
             if rules and metrics is not None:
                 metrics.write_batch(quality.rule_metrics(rows, rules, target.spec.name), batch_id)

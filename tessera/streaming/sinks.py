@@ -43,6 +43,8 @@ SMALL_BATCH = 200_000
 #: A type 1 batch of up to so many small ones is first cut down to the rows that change the table,
 #: if the table has ``LARGER`` times its rows.
 PASSES, LARGER = 4, 10
+#: Codec of the tables' files: about a fifth smaller than the default one, for as much time.
+CODEC = "zstd"
 #: Versions written by this process, which it may delete.
 _WRITTEN: set[str] = set()
 
@@ -67,7 +69,7 @@ class BatchPartitionedTable:
         A replayed batch is worked out all the same, as the stream's state is stored on the way.
         """
         path, staged = f"{self.path}/{BATCH_COL}={batch_id}", f"{self.path}/.{batch_id}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(staged)
+        df.write.option("compression", CODEC).parquet(staged)
         if files.exists(self.spark, path):
             files.remove_own(self.spark, staged)
         else:
@@ -206,15 +208,17 @@ class KeyedTable:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         """The latest row of each key, in tasks that hold parts of few buckets, so one shuffle serves merge and files."""
+        bucket = key_bucket(self.spec.keys, self.buckets)
         part = F.pmod(F.xxhash64(*self.spec.keys, F.lit(1)), F.lit(BUCKET_PARTS)).cast("int")
-        dealt = rows.withColumns({BUCKET_COL: key_bucket(self.spec.keys, self.buckets), "_part": part}).repartition(BUCKET_COL, "_part")
+        # Both follow from the keys, so they are worked out again after the shuffle instead of being sent.
+        dealt = rows.repartition(bucket, part).withColumns({BUCKET_COL: bucket, "_part": part})
         return changes.latest_per_key(dealt, self.spec, (BUCKET_COL, "_part")).drop("_part")
 
     def _replace(self, rows: DataFrame, touched: list[int], label: str) -> None:
         """Store whole buckets as a new version and use it from then on."""
         version = f"{label}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.versions}/{VERSION_COL}={version}"
-        rows.write.partitionBy(BUCKET_COL).parquet(folder)
+        rows.write.partitionBy(BUCKET_COL).option("compression", CODEC).parquet(folder)
         _WRITTEN.add(folder)
         filled = {name.split("=")[1] for name in files.list_names(self.spark, folder) if name.startswith(BUCKET_COL)}
         old = self._current()["buckets"]

@@ -217,6 +217,15 @@ def test_batch_without_news_writes_nothing(spark, scratch, monkeypatch):
     assert target.read().count() == 120
 
 
+def test_large_merge_sends_only_the_columns_of_the_table(spark, scratch):
+    spec = changes.ChangeSpec(name="t", keys=("k",), sequence="landed", columns=("k", "v", "landed"), scd_type=1)
+    target = KeyedTable(spark, f"{scratch}/gold", spec, buckets=2)
+    merged = target._latest(spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1)], SCHEMA))
+    before, *sent = merged._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+    assert BUCKET_COL in before and len(sent) == 1 and BUCKET_COL not in sent[0] and "_part" not in sent[0]
+    assert {tuple(r)[:3] for r in merged.collect()} == {(1, "b", 2), (2, "c", 1)}
+
+
 def test_changed_column_stops_no_start_and_is_rescued(spark, scratch):
     bronze, target = f"{scratch}/bronze", BatchPartitionedTable(spark, f"{scratch}/silver")
     store = SchemaStore(spark, f"{scratch}/schema")
